@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Placeholders that mean "no value" once white space is trimmed and case folded.
@@ -31,8 +32,8 @@ def _nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
 
-nfkc_strip_udf = pandas_udf(_nfkc_strip, "string")
-nfkc_udf = pandas_udf(_nfkc, "string")
+nfkc_strip_udf = pandas_udf(_nfkc_strip, T.StringType())
+nfkc_udf = pandas_udf(_nfkc, T.StringType())
 
 
 def nfkc(c: Column | str, strip: bool = True) -> Column:

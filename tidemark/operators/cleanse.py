@@ -22,7 +22,7 @@ def parse_date(c: Column | str) -> Column:
     t = F.trim(F.col(c) if isinstance(c, str) else c)
     out = None
     for pattern, fmt in DATE_FORMS:
-        parsed = F.when(t.rlike(pattern), F.try_to_date(t, F.lit(fmt)))
+        parsed = F.when(t.rlike(pattern), F.try_to_date(t, fmt))
         out = parsed if out is None else F.coalesce(out, parsed)
     return out
 
