@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Tag written into ``_source_system`` for rows replicated from the customer database.
 SOURCE_SYSTEM = "aurora_mysql_dms"
@@ -74,6 +75,8 @@ class SourceConfig:
     source_system: str = SOURCE_SYSTEM
     schema_location: str | None = None
     max_files_per_trigger: int | None = None
+    schema: T.StructType | None = None
+    file_column: str | None = "file_name"
 
     def reader_options(self) -> dict[str, str]:
         defaults = {

@@ -130,11 +130,12 @@ def merge_states(states: DataFrame, spec: CdcSpec) -> DataFrame:
     return states.groupBy(*spec.keys).agg(*merged)
 
 
-def visible_rows(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
-    """Live rows of a per-key state: keys, then payload columns in their original order."""
+LIVE = "__live"
+
+
+def _visible_columns(spec: CdcSpec, payload: Sequence[str]) -> list[Column]:
     deleted = F.col(DEL)
-    live = F.col(UPS).isNotNull() & (deleted.isNull() | (F.col(UPS) > deleted))
-    cols = [F.col(k) for k in spec.keys]
+    cols = []
     for c in payload:
         if c == spec.sequence:
             cols.append(F.col(UPS)["seq"].alias(c))
@@ -143,7 +144,22 @@ def visible_rows(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> Dat
             cols.append(F.when(deleted.isNull() | (s["o"] > deleted), s["v"]).alias(c))
         else:
             cols.append(F.col(ROW)["v"][c].alias(c))
-    return state.where(live).select(*cols)
+    return cols
+
+
+def _is_live() -> Column:
+    deleted = F.col(DEL)
+    return F.col(UPS).isNotNull() & (deleted.isNull() | (F.col(UPS) > deleted))
+
+
+def visible_rows(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
+    """Live rows of a per-key state: keys, then payload columns in their original order."""
+    return state.where(_is_live()).select(*[F.col(k) for k in spec.keys], *_visible_columns(spec, payload))
+
+
+def with_visible(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
+    """Every key of a state with its visible columns and ``__live``, state columns kept beside them."""
+    return state.select(*state.columns, *_visible_columns(spec, payload), _is_live().alias(LIVE))
 
 
 def apply_changes(events: DataFrame, spec: CdcSpec, snapshot: DataFrame | None = None) -> DataFrame:

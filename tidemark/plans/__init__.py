@@ -75,3 +75,20 @@ JOBS = {
     "orphan_addresses": _governance.orphan_addresses,
     "customer_with_addresses": _governance.customer_with_addresses,
 }
+
+from tidemark.plans import jobs as _jobs
+
+JOBS.update({
+    "customer_cdc_landing": _jobs.customer_cdc_landing,
+    "customer_full_load_ingest": _jobs.customer_full_load_ingest,
+    "bronze_csv_ingest": _jobs.bronze_csv_ingest,
+    "customer_current_stream": _jobs.customer_current_stream,
+    "customer_daily_merge": _jobs.customer_daily_merge,
+    "customer_full_load_and_cdc_job": _jobs.customer_full_load_and_cdc,
+    "high_water_mark_load": _jobs.high_water_mark_load,
+    "retention_split": _jobs.retention_split,
+    "config_driven_ingest": _jobs.config_driven_ingest,
+    "sql_over_tables": _jobs.sql_over_tables,
+    "schema_store_reset": _jobs.schema_store_reset,
+    "change_burst_customers": _jobs.change_burst_customers,
+})

@@ -1,7 +1,7 @@
 """Infer a stream's schema once, keep it beside the checkpoint, and re-infer after it is cleared.
 
 Spark's file streams need a schema up front. The store holds one schema version per folder
-(``<location>/v=<n>``, JSON of a ``StructType``); the newest version is used. Clearing the store
+(``<location>/v=<n>``, the JSON text of a ``StructType`` in a one-row Parquet file); the newest version is used. Clearing the store
 means starting a new location (or a new version with :meth:`SchemaStore.reset`), after which the
 next run infers again from the files present then.
 """
@@ -28,7 +28,7 @@ class SchemaStore:
         versions = self.versions()
         if not versions:
             return None
-        row = self.spark.read.json(f"{self.location}/v={versions[-1]:06d}").first()
+        row = self.spark.read.parquet(f"{self.location}/v={versions[-1]:06d}").first()
         if row is None or row.schema_json is None:
             return None
         return T.StructType.fromJson(json.loads(row.schema_json))
@@ -38,7 +38,7 @@ class SchemaStore:
         nxt = 0 if not versions else versions[-1] + 1
         payload = None if schema is None else schema.json()
         (self.spark.createDataFrame([(payload,)], "schema_json string").coalesce(1)
-         .write.mode("overwrite").json(f"{self.location}/v={nxt:06d}"))
+         .write.mode("overwrite").parquet(f"{self.location}/v={nxt:06d}"))
         return nxt
 
     def reset(self) -> int:

@@ -50,3 +50,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
             if not name.startswith(("_", ".")) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options for a file stream over ``path``.
+
+    File streams watch folders; a single file is watched as its folder filtered to that file name.
+    """
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, {"pathGlobFilter": name}
+    return path, {}
