@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import DECIMAL_TEXT, is_castable_int, parse_int
-from tidemark.operators import quality
+from tidemark.operators import checks, quality
 from tidemark.session import Tables, scratch_dir
 from tidemark.sources.csv_records import csv_records
 from tidemark.sources.landing import bound_records, bronze_csv, earliest_versions
@@ -118,34 +118,24 @@ def check_castable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("passed", F.col("uncastable") == 0))
 
 
-SUITE_CHECKS = ("required_columns", "null_keys", "unique_keys", "non_empty", "castable_ids")
-
-
 def bronze_csv_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bronze CSV check suite: every check PASS or FAIL with its violation count."""
+    """The bronze CSV check suite: every check PASS or FAIL with its violation count.
+
+    The cast check reads each record's raw id text (an empty field counts as missing).
+    """
     recs = bronze_records(spark, tables_dir)
-    table_columns = bronze_csv_table(spark, tables_dir).columns
-    missing = sum(1 for c in ("id", "text") if c not in table_columns)
-    raw = F.nullif(F.col("_raw_id"), F.lit(""))
-    agg = recs.agg(F.count("*").alias("rows"), F.count_if(F.col("id").isNull()).alias("null_keys"),
-                   F.count_distinct(F.struct("id")).alias("distinct_keys"),
-                   F.count_if(~is_castable_int(raw)).alias("castable_ids"))
-    checks = F.array(
-        F.struct(F.lit("required_columns").alias("check_name"), F.lit(missing).cast("long").alias("violations")),
-        F.struct(F.lit("null_keys").alias("check_name"), F.col("null_keys").cast("long").alias("violations")),
-        F.struct(F.lit("unique_keys").alias("check_name"),
-                 (F.col("rows") - F.col("distinct_keys")).cast("long").alias("violations")),
-        F.struct(F.lit("non_empty").alias("check_name"),
-                 F.when(F.col("rows") == 0, 1).otherwise(0).cast("long").alias("violations")),
-        F.struct(F.lit("castable_ids").alias("check_name"), F.col("castable_ids").cast("long").alias("violations")))
-    return (agg.select(F.inline(checks))
-            .select("check_name", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL").alias("status"),
-                    "violations"))
-
-
-def suite_passed(report: DataFrame) -> bool:
-    """True only when no check of a suite report failed."""
-    return report.where(F.col("status") != "PASS").limit(1).count() == 0
+    table = bronze_csv_table(spark, tables_dir)
+    report = checks.suite(recs.select("id", "text", "_raw_id"), ("id", "text"), "id",
+                          raw_key=F.nullif(F.col("_raw_id"), F.lit("")))
+    missing = len(checks.missing_columns(table, ("id", "text")))
+    return report.withColumn("violations", F.when(F.col("check_name") == "required_columns", F.lit(missing).cast("long"))
+                             .otherwise(F.col("violations"))) \
+        .withColumn("status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
+
+
+def bronze_csv_suite_passed(spark: SparkSession, tables_dir: str) -> bool:
+    """True only if every check of the bronze CSV suite passed."""
+    return checks.suite_passed(bronze_csv_test_suite(spark, tables_dir))
 
 
 def csv_silver_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
