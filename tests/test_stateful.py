@@ -131,3 +131,17 @@ def test_csv_landing_never_reads_a_path_twice(spark, tmp_root):
     report = job.run_available(jobs.landed_file_stream(spark, f"{root}/landing"))
     assert report == {"batches": 1, "files": 1, "rows": 1}
     assert sorted(r.id for r in job.table().collect()) == [1, 2]
+
+
+def test_history_rerun_rebuilds_touched_keys_only(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    feed = customers.customer_feed(spark, tables)
+    cut = feed.agg(F.percentile_approx(F.unix_micros("commit_ts"), 0.8)).first()[0]
+    early = feed.where(F.unix_micros("commit_ts") <= cut)
+    root = tempfile.mkdtemp(prefix="history-")
+    job = jobs.HistoryJob(spark, root, CUSTOMER_SPEC, customers.HISTORY_COLUMNS)
+    job.run(early)
+    second = job.run(feed)
+    full = jobs.HistoryJob(spark, tempfile.mkdtemp(prefix="history-full-"), CUSTOMER_SPEC,
+                           customers.HISTORY_COLUMNS).run(feed)
+    assert spark_rows(second) == spark_rows(full)

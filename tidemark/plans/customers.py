@@ -92,12 +92,18 @@ def latest_changes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 
 # ---- history -------------------------------------------------------------------------------------
 
+HISTORY_COLUMNS = ["company_id", "name", "email", "phone", "status", "balance"]
+
+
 def customer_scd2_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every upsert of each customer as a version valid over ``[valid_from, valid_to)``, stored."""
-    cols = ["company_id", "name", "email", "phone", "status", "balance"]
-    versions = history.scd2_history(customer_feed(spark, tables_dir), CUSTOMER_SPEC, cols)
-    out = versions.select("customer_id", "change_seq", *cols, "valid_from", "valid_to", "is_current")
-    return overwrite(out, out_dir or scratch_dir(spark, "customer_history"))
+    """Every upsert of each customer as a version valid over ``[valid_from, valid_to)``, stored.
+
+    The table is kept by :class:`tidemark.plans.jobs.HistoryJob`: rerunning with the same
+    ``out_dir`` after new events arrive rebuilds only the customers they touch.
+    """
+    from tidemark.plans.jobs import HistoryJob
+    job = HistoryJob(spark, out_dir or scratch_dir(spark, "customer_history"), CUSTOMER_SPEC, HISTORY_COLUMNS)
+    return job.run(customer_feed(spark, tables_dir))
 
 
 def address_scd2_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -170,6 +170,45 @@ def customer_full_load_and_cdc(spark: SparkSession, tables_dir: str, work_dir: s
     return job.run(customers.customer_export(spark, tables_dir), feed, payload).select(*customers.CUSTOMER_COLUMNS)
 
 
+class HistoryJob:
+    """Keep a type-2 history table up to date across runs.
+
+    The first run builds every version. A later run reads the stored arrival mark, finds the keys
+    touched by events that arrived since, and rebuilds only those keys' versions from all of their
+    events: their open versions are closed and new ones appended, and a late event in the middle of
+    a key's history corrects the versions after it. Untouched keys keep their stored versions. Each
+    run writes a new version of the table, then advances the mark.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: CdcSpec, columns: list[str], arrival: str = "commit_ts"):
+        self.spark, self.root, self.spec, self.columns, self.arrival = spark, root.rstrip("/"), spec, columns, arrival
+        self.mark = maintenance.HighWaterMark(spark, f"{self.root}/mark")
+
+    def _versions(self, feed: DataFrame) -> DataFrame:
+        cols = [*self.spec.keys, *([self.spec.tiebreak] if self.spec.tiebreak else []), *self.columns,
+                "valid_from", "valid_to", "is_current"]
+        return history.scd2_history(feed, self.spec, self.columns).select(*cols)
+
+    def run(self, feed: DataFrame) -> DataFrame:
+        tables = list_dirs(self.spark, f"{self.root}/history")
+        mark = self.mark.read()
+        if mark is None or not tables:
+            out = self._versions(feed)
+        else:
+            keys = list(self.spec.keys)
+            touched = maintenance.load_since(feed, self.arrival, mark).select(*keys).dropna().distinct()
+            stored = self.spark.read.parquet(f"{self.root}/history/{tables[-1]}")
+            out = (stored.join(touched, keys, "left_anti")
+                   .unionByName(self._versions(feed.join(touched, keys, "left_semi"))))
+        nxt = 0 if not tables else int(tables[-1].split("=")[1]) + 1
+        path = f"{self.root}/history/v={nxt:06d}"
+        out.write.mode("overwrite").parquet(path)
+        newest = feed.agg(F.max(self.arrival)).first()[0]
+        if newest is not None:
+            self.mark.store(newest)
+        return self.spark.read.parquet(path)
+
+
 # ---- incremental loads, retention, config-driven runs --------------------------------------------
 
 def high_water_mark_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
