@@ -112,6 +112,25 @@ def state_aggregates(marked: DataFrame, spec: CdcSpec, payload: Sequence[str]) -
     return aggs
 
 
+def event_rows_as_state(marked: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
+    """Each marked event as a one-event state row, with no aggregation.
+
+    Merging these rows with a stored state in one :func:`merge_states` gives the same result as
+    first reducing them with :func:`change_state`, with one aggregate instead of two.
+    """
+    upsert = ~F.col(IS_DELETE)
+    cols = [F.col(k) for k in spec.keys]
+    cols += [F.when(F.col(IS_DELETE), F.col(ORDER)).alias(DEL), F.when(upsert, F.col(ORDER)).alias(UPS)]
+    if spec.ignore_null_updates:
+        for c in payload:
+            keep = upsert & F.col(c).isNotNull()
+            cols.append(F.when(keep, F.struct(F.col(ORDER).alias("o"), F.col(c).alias("v"))).alias(_PREFIX + c))
+    else:
+        row = F.struct(*[F.col(c) for c in payload])
+        cols.append(F.when(upsert, F.struct(F.col(ORDER).alias("o"), row.alias("v"))).alias(ROW))
+    return marked.select(*cols)
+
+
 def change_state(marked: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
     """Per-key state of a slice of marked events (see :func:`mark_events`)."""
     return marked.groupBy(*spec.keys).agg(*state_aggregates(marked, spec, payload))

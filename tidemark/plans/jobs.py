@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.functions.columns import utc_date
 from tidemark.operators import history, maintenance, quality
-from tidemark.operators.cdc import (LIVE, apply_changes, feed_state, merge_states, payload_columns, snapshot_state,
-                                    visible_rows, with_visible)
+from tidemark.operators.cdc import (LIVE, apply_changes, event_rows_as_state, feed_state, mark_events,
+                                    merge_states, payload_columns, snapshot_state, visible_rows, with_visible)
 from tidemark.plans import customers
 from tidemark.plans.quality import enabled_specs
 from tidemark.session import Tables, scratch_dir
@@ -111,10 +111,14 @@ class DailyMerge:
         label = day.isoformat()
         days = self.merged_days() if merged is None else merged
         earlier = [d for d in days if d < label]
-        state = feed_state(feed.where(utc_date("commit_ts") == F.lit(day)), self.spec, payload)
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=UTC)
+        rows = feed.where((F.col("commit_ts") >= F.lit(start)) & (F.col("commit_ts") < F.lit(start + dt.timedelta(days=1))))
         if earlier:
             prev = self.spark.read.parquet(f"{self.versions_path}/day={earlier[-1]}")
-            state = merge_states(prev.select(*state.columns).unionByName(state), self.spec)
+            events = event_rows_as_state(mark_events(rows, self.spec), self.spec, payload)
+            state = merge_states(prev.select(*events.columns).unionByName(events), self.spec)
+        else:
+            state = feed_state(rows, self.spec, payload)
         with_visible(state, self.spec, payload).write.mode("overwrite").parquet(f"{self.versions_path}/day={label}")
         return label
 
