@@ -80,7 +80,8 @@ class SourceConfig:
 
     def reader_options(self) -> dict[str, str]:
         defaults = {
-            "csv": {"header": "true", "multiLine": "true", "escape": '"',
+            # NULL is written as \N and an empty string as "", so the two stay distinct.
+            "csv": {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
             "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
