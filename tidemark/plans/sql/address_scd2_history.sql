@@ -1,7 +1,9 @@
 -- One version per distinct address upsert event, valid until the key's next event.
 WITH ev AS (
-  SELECT DISTINCT ON (customer_id, address_no, change_seq) *, coalesce(Op = 'D', false) AS is_del
+  SELECT customer_id, address_no, change_seq, max(Op) AS Op, max(commit_ts) AS commit_ts, max(file_name) AS file_name, max(kind) AS kind, max(postal_code) AS postal_code, max(prefecture) AS prefecture, max(city) AS city, max(line1) AS line1, max(line2) AS line2, max(is_primary) AS is_primary, max(updated_at) AS updated_at,
+    bool_or(coalesce(Op = 'D', false)) AS is_del
   FROM address_cdc WHERE customer_id IS NOT NULL AND address_no IS NOT NULL AND updated_at IS NOT NULL
+  GROUP BY customer_id, address_no, change_seq
 ),
 w AS (
   SELECT *,

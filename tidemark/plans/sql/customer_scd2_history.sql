@@ -1,7 +1,9 @@
--- One version per distinct upsert event, valid until the key's next event.
+-- Copies of a change merge column by column; one version per distinct upsert event, valid until the key's next event.
 WITH ev AS (
-  SELECT DISTINCT ON (customer_id, change_seq) *, coalesce(Op = 'D', false) AS is_del
+  SELECT customer_id, change_seq, max(Op) AS Op, max(commit_ts) AS commit_ts, max(file_name) AS file_name, max(company_id) AS company_id, max(name) AS name, max(name_kana) AS name_kana, max(email) AS email, max(phone) AS phone, max(status) AS status, max(balance) AS balance, max(birth_date) AS birth_date, max(tags) AS tags, max(created_at) AS created_at, max(updated_at) AS updated_at,
+    bool_or(coalesce(Op = 'D', false)) AS is_del
   FROM customer_cdc WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL
+  GROUP BY customer_id, change_seq
 ),
 w AS (
   SELECT *,
