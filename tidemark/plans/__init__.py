@@ -50,6 +50,7 @@ JOBS = {
     "full_load_rule_report": _quality.full_load_rule_report,
     "common_rule_report": _quality.common_rule_report,
     "spec_rule_report": _quality.spec_rule_report,
+    "address_rule_report": _quality.address_rule_report,
     "ingestion_audit": _quality.ingestion_audit,
     "strict_email_check": _quality.strict_email_check,
     "email_quality_by_company": _quality.email_quality_by_company,
