@@ -43,7 +43,11 @@ def mask_columns(df: DataFrame, policy: Iterable[tuple[str, str, int | None]]) -
     return df.select(*cols)
 
 
-def write_extracts(extract: DataFrame, path: str, by: str = "recipient") -> None:
-    """Write an extract partitioned by recipient, replacing only the recipients present in it."""
-    (extract.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_extracts(extract: DataFrame, path: str, by: str = "recipient", spread: str = "customer_id") -> None:
+    """Write an extract partitioned by recipient, replacing only the recipients present in it.
+
+    Rows are spread over tasks by recipient and ``spread`` together, so a recipient granted most of
+    the customers is written by many tasks rather than one.
+    """
+    (extract.repartition(by, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))

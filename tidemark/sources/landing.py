@@ -35,11 +35,12 @@ def binary_files(spark: SparkSession, path: str, stream: bool = False, **options
 def earliest_versions(files: DataFrame) -> DataFrame:
     """Each file path's first version only (least ``modified_at``).
 
-    The versions are found on the small metadata columns; the join back to the file contents is
-    planned by AQE, which broadcasts the list of versions when it is small.
+    The versions are found on the small metadata columns; the semi-join back to the file contents
+    is planned by AQE, which broadcasts the list of versions when its runtime size is small, so the
+    contents are not shuffled. A path and time identify one file, so no copies remain.
     """
     first = files.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
-    return files.join(first, ["file_path", "modified_at"], "left_semi").dropDuplicates(["file_path", "modified_at"])
+    return files.join(first, ["file_path", "modified_at"], "left_semi")
 
 
 def _field(name: str) -> Column:

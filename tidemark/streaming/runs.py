@@ -150,7 +150,7 @@ class CsvLanding:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
-        files = batch.join(first, ["file_path", "modified_at"], "left_semi").dropDuplicates(["file_path", "modified_at"])
+        files = batch.join(first, ["file_path", "modified_at"], "left_semi")
         earlier = [d for d in list_dirs(self.spark, f"{self.root}/ledger") if d < f"batch={batch_id:09d}"]
         if earlier:
             seen = self.spark.read.parquet(*[f"{self.root}/ledger/{d}" for d in earlier]).select("file_path")
