@@ -145,3 +145,15 @@ def test_history_rerun_rebuilds_touched_keys_only(spark, data_dir):
     full = jobs.HistoryJob(spark, tempfile.mkdtemp(prefix="history-full-"), CUSTOMER_SPEC,
                            customers.HISTORY_COLUMNS).run(feed)
     assert spark_rows(second) == spark_rows(full)
+
+
+def test_config_driven_rerun_loads_only_new_rows(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="config-")
+    first = {r.spec_name: r for r in jobs.config_driven_ingest(spark, tables, work).collect()}
+    again = {r.spec_name: r for r in jobs.config_driven_ingest(spark, tables, work).collect()}
+    assert "legacy_points" not in first
+    assert first["customer_cdc_raw"].rows_out == first["customer_cdc_raw"].rows_in
+    assert again["customer_cdc_raw"].rows_out == 0
+    assert again["customer_cdc"].rows_out == first["customer_cdc"].rows_out
+    assert again["address_cdc"].rows_out == first["address_cdc"].rows_out

@@ -149,8 +149,9 @@ class FullLoadAndCdc:
         self.store = StateStore(spark, f"{self.root}/state", spec)
         self.mark = maintenance.HighWaterMark(spark, f"{self.root}/mark")
 
-    def run(self, export: DataFrame, feed: DataFrame, payload: list[str]) -> DataFrame:
-        if not self.store.has_part("export"):
+    def run(self, export: DataFrame | None, feed: DataFrame, payload: list[str]) -> DataFrame:
+        """Apply new changes (and, on the first run, the export when one is given)."""
+        if export is not None and not self.store.has_part("export"):
             self.store.write_part(snapshot_state(export.select(*self.spec.keys, *payload), self.spec, payload),
                                   "export")
         mark = self.mark.read()
@@ -302,11 +303,10 @@ def _run_spec(spark: SparkSession, tables: Tables, row, target: str) -> tuple[in
     spec = CdcSpec(keys=tuple(row.key_columns), sequence=row.sequence_column, operation=row.operation_column,
                    delete_code=row.delete_code, exclude=CUSTOMER_SPEC.exclude)
     if row.load_type == "scd1":
-        apply_changes(df, spec).write.mode("overwrite").parquet(f"{target}/table")
-    else:
-        cols = [c for c in payload_columns(df, spec) if c != spec.sequence]
-        history.scd2_history(df, spec, cols).drop("__last_del", "__ord").write.mode("overwrite").parquet(f"{target}/table")
-    return rows_in, spark.read.parquet(f"{target}/table").count()
+        current = FullLoadAndCdc(spark, target, spec).run(None, df, payload_columns(df, spec))
+        return rows_in, current.count()
+    cols = [c for c in payload_columns(df, spec) if c != spec.sequence]
+    return rows_in, HistoryJob(spark, target, spec, cols).run(df).count()
 
 
 # ---- ad-hoc SQL and schema store --------------------------------------------------------------------

@@ -175,9 +175,11 @@ class CsvLanding:
         self.start(files).awaitTermination()
         new = [d for d in list_dirs(self.spark, f"{self.root}/ledger") if d not in before]
         if not new:
+            log.info("CSV landing run found no new files")
             return {"batches": 0, "files": 0, "rows": 0}
         n_files = self.spark.read.parquet(*[f"{self.root}/ledger/{d}" for d in new]).count()
         n_rows = self.spark.read.parquet(*[f"{self.root}/bronze/{d}" for d in new]).count()
+        log.info("CSV landing run took %d files and %d records in %d micro-batches", n_files, n_rows, len(new))
         return {"batches": len(new), "files": n_files, "rows": n_rows}
 
     def table(self) -> DataFrame:
