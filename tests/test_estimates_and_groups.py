@@ -124,3 +124,14 @@ def test_daily_active_within_five_percent(spark, data_dir, scale):
     assert set(got) == set(exact)
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_components_of_a_long_chain(spark):
+    from tidemark.operators.matching import connected_components
+    # a chain 1-2-...-12 through shared keys, a separate pair 20-21, and a key shared by many
+    edges = [(i, f"c{i}") for i in range(1, 12)] + [(i + 1, f"c{i}") for i in range(1, 12)]
+    edges += [(20, "p"), (21, "p")] + [(n, "hub") for n in range(30, 60)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node long, key string")).collect()}
+    assert {n: got[n] for n in range(1, 13)} == {n: 1 for n in range(1, 13)}
+    assert got[20] == got[21] == 20
+    assert {got[n] for n in range(30, 60)} == {30}

@@ -25,19 +25,23 @@ def match_records(df: DataFrame, id_col: str, key: Column, recency: str) -> Data
             .select("match_key", (-F.col("__best.neg")).alias("survivor_id"), "members", "member_count"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of a bipartite graph of ``(node, key)`` edges, labelled by least node.
 
     Label propagation alternates two grouped minimums: each key takes the least label of its nodes,
     each node the least label of its keys. No pairs of nodes are ever formed, so a key shared by a
     third of all nodes costs one partial aggregate, not a quadratic blow-up. Labels are written to
     the checkpoint folder every round, which keeps the plan short and survives lost executors.
-    Returns ``(node, component)``.
+    Rounds continue until no label changes (each round moves labels two hops); ``max_rounds``
+    only bounds it when given. Returns ``(node, component)``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct()
+    # The edges are read every round: store them once instead of recomputing their inputs.
+    e = edges.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct().checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = e.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
         nxt = (labels.join(proposed, "node", "left")
@@ -47,10 +51,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         changed = nxt.where("__changed").limit(1).count()
         labels = nxt.select("node", "label")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def entity_groups(df: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFrame:
