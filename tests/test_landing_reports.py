@@ -184,3 +184,27 @@ def test_silver_latest_and_rewritten_versions(spark, scale):
     assert got == {i: (k[0], k[1], t) for i, (k, t) in latest.items()}
     loaded = Counter((r._source_file, r._source_modified_at) for r in landing.modified_file_ingest(spark, scale).collect())
     assert loaded == +later
+
+
+def test_row_and_key_counts(spark, scale):
+    from tests.oracle import duck, reference_sql
+    from tidemark.plans import quality
+    _, first = _files(spark, scale)
+    recs = _bronze(first)
+    con = duck(scale)
+    live = con.execute(f"SELECT count(*) FROM ({reference_sql('customer_current_apply')})").fetchone()[0]
+    addr = con.execute(f"SELECT count(*) FROM ({reference_sql('address_current_apply')})").fetchone()[0]
+    n = {t: con.execute(f"SELECT count(*) FROM {t}").fetchone()[0]
+         for t in ("customer_full_load", "customer_cdc", "address_cdc")}
+    assert {tuple(r) for r in quality.load_row_counts(spark, scale).collect()} == {
+        ("bronze_csv", len(recs)), ("customer_full_load", n["customer_full_load"]),
+        ("customer_cdc", n["customer_cdc"]), ("address_cdc", n["address_cdc"]),
+        ("customer_current", live), ("address_current", addr)}
+    keys = {t: con.execute(f"SELECT count(DISTINCT ({k})) FROM {t}").fetchone()[0]
+            for t, k in (("customer_full_load", "customer_id, 0"), ("customer_cdc", "customer_id, 0"),
+                         ("address_cdc", "customer_id, address_no"))}
+    assert {tuple(r) for r in quality.distinct_key_count(spark, scale).collect()} == {
+        ("customer_full_load", n["customer_full_load"], keys["customer_full_load"]),
+        ("customer_cdc", n["customer_cdc"], keys["customer_cdc"]),
+        ("address_cdc", n["address_cdc"], keys["address_cdc"]),
+        ("bronze_csv", len(recs), len({r["id"] for r in recs}))}
