@@ -208,3 +208,10 @@ def test_row_and_key_counts(spark, scale):
         ("customer_cdc", n["customer_cdc"], keys["customer_cdc"]),
         ("address_cdc", n["address_cdc"], keys["address_cdc"]),
         ("bronze_csv", len(recs), len({r["id"] for r in recs}))}
+
+
+def test_rewritten_versions_at_the_scale_that_has_them(spark, data_dir):
+    # Only the largest scale lands files that are later rewritten at the same path.
+    test_silver_latest_and_rewritten_versions(spark, os.path.join(data_dir, "sf0.1"))
+    rows, first = _files(spark, os.path.join(data_dir, "sf0.1"))
+    assert len(rows) > len(first)
