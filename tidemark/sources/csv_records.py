@@ -88,9 +88,13 @@ def split_records(text: str) -> list[tuple[str, list[str]]]:
     return records
 
 
+# Records handed back to Spark per output batch, so output memory stays bounded for large files.
+OUTPUT_BATCH_RECORDS = 10_000
+
+
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = {name: [] for name in RECORD_SCHEMA.names}
     for pdf in batches:
-        out = {name: [] for name in RECORD_SCHEMA.names}
         for path, modified, size, content in zip(pdf["file_path"], pdf["modified_at"],
                                                  pdf["size_bytes"], pdf["content"]):
             text, encoding = decode(bytes(content))
@@ -108,6 +112,10 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["record_no"].append(no)
                 out["raw"].append(raw)
                 out["fields"].append(fields)
+                if len(out["raw"]) >= OUTPUT_BATCH_RECORDS:
+                    yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
+                    out = {name: [] for name in RECORD_SCHEMA.names}
+    if out["raw"]:
         yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
 
 
