@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, sentencepiece_codec, simhash_dedup
+from tidemark.llm import language_id, mixing, sentencepiece_codec, simhash_dedup
 from tidemark.session import Tables
 
 
@@ -18,6 +18,23 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: one in five, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> language_id.WordField | None:
+    """The language field trained on documents that are not held out."""
+    return language_id.learn(docs, ~held_out())
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, and whether the document was held out from training."""
+    docs = Tables(spark, tables_dir)("documents")
+    found = language_id.identify(docs, language_model(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document gives to a mix in which sources weigh 1, 2, 3 in turn, at most three epochs."""
     return mixing.mix(Tables(spark, tables_dir)("documents"))
