@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, mixing, sentencepiece_codec, simhash_dedup
+from tidemark.llm import (html_text, language_id, license_scan, mixing, quality_votes, sentencepiece_codec,
+                          simhash_dedup)
 from tidemark.session import Tables
 
 
@@ -43,3 +44,19 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicates(Tables(spark, tables_dir)("documents"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    texts = html_text.extract_text(Tables(spark, tables_dir)("pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality_votes.judge(Tables(spark, tables_dir)("documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences that every document's whole text, or one of its lines, states."""
+    return license_scan.scan(Tables(spark, tables_dir)("documents"))
