@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from tidemark.llm.mixing import mix
+from tidemark.llm.mixing import apply_mix, mix
 
 
 def expected_targets(sizes, weights=(1, 2, 3), most=3):
@@ -60,3 +60,15 @@ def test_same_result_for_any_partitioning(make_docs):
 def test_empty_table(make_docs):
     assert mix(make_docs([])).count() == 0
     assert [r.taken for r in mix(make_docs([(1, None), (2, "")])).collect()] == [0, 0]
+
+
+def test_mixed_corpus_has_the_words_taken(make_docs):
+    rng = random.Random(11)
+    rows = [(i, "".join(f"{rng.choice(['', ' '])}w{k}\n" for k in range(rng.randrange(30))), "en", f"s{i % 5 * (i % 2)}") for i in range(200)]
+    docs = make_docs(rows)
+    taken = {r.doc_id: r.taken for r in mix(docs).collect() if r.taken}
+    got, texts = defaultdict(int), {r[0]: r[1] for r in rows}
+    for r in apply_mix(docs).collect():
+        assert texts[r.doc_id].startswith(r.text)
+        got[r.doc_id] += len(r.text.split())
+    assert got == taken and apply_mix(docs).schema == docs.schema

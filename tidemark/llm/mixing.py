@@ -83,3 +83,24 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
             .withColumn("extra", F.greatest(F.lit(0), F.least("size", rest)))
             .select("doc_id", "size", "source_size", "target", "epochs", "extra",
                     (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")))
+
+
+def apply_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+    """The mixed corpus: each document as often as ``mix`` takes it, with all its columns.
+
+    A document on which a source's budget ends comes once more with the words that still fit, up to
+    the last of them. Documents of which nothing is taken, such as empty ones, are left out. The
+    decisions are joined by id and size, so texts that share an id keep their own.
+    """
+    taken = mix(docs, weights, max_epochs, seed).where("taken > 0").groupBy("doc_id", "size") \
+        .agg(F.sort_array(F.collect_list(F.struct("epochs", "extra")), asc=False).alias("shares"))
+    one = taken.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("shares")[0].alias("__share"))
+    chosen = docs.withColumn("__own", word_count(F.col("text"))) \
+        .join(one, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__size")))
+    whole = F.array_repeat(F.col("__own"), F.col("__share.epochs").cast("int"))
+    part = F.when(F.col("__share.extra") > 0, F.array("__share.extra")).otherwise(F.array().cast("array<bigint>"))
+    words = F.regexp_extract_all("text", F.lit("([ \\t-\\r]*[^ \\t-\\r]+)"))
+    cut = F.array_join(F.slice(words, 1, F.col("__words").cast("int")), "")
+    return (chosen.withColumn("__words", F.explode(F.concat(whole, part)))
+            .withColumn("text", F.when(F.col("__words") < F.col("__own"), cut).otherwise(F.col("text")))
+            .select(*docs.columns))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (html_text, language_id, license_scan, mixing, quality_votes, sentencepiece_codec,
-                          simhash_dedup)
+from tidemark.llm import (html_text, language_id, lattice_dedup, license_scan, mixing, pii, quality_votes,
+                          sentencepiece_codec, simhash_dedup, suffix_dedup)
 from tidemark.session import Tables
 
 
@@ -60,3 +60,28 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences that every document's whole text, or one of its lines, states."""
     return license_scan.scan(Tables(spark, tables_dir)("documents"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return lattice_dedup.near_duplicate_vectors(Tables(spark, tables_dir)("embeddings"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of its places, and all spans with revealing terms."""
+    found = pii.find_spans(Tables(spark, tables_dir)("documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier."""
+    left = suffix_dedup.remove_repeats(Tables(spark, tables_dir)("documents"))
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
