@@ -41,7 +41,7 @@ def expected(rows):
 
 @pytest.mark.parametrize("block_rows", [16, 1024])
 def test_links_and_groups(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (block_rows,))
+    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (None, block_rows))
     rng = np.random.default_rng(2)
     vectors = [v for _ in range(30) for c in [rng.normal(size=24)] for v in c + rng.normal(size=(rng.integers(1, 9), 24)) * 0.12]
     rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(vectors)]

@@ -64,7 +64,7 @@ def test_groups_of_documents(make_docs):
 
 @pytest.mark.parametrize("block_rows", [5, 1024])
 def test_links_of_a_crowded_bucket(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (block_rows,))
+    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (None, block_rows))
     rng = random.Random(8)
     values = [rng.getrandbits(64) for _ in range(20)]
     for v in values[:4]:

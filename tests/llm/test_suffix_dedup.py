@@ -44,7 +44,7 @@ def plain(rows):
 
 @pytest.mark.parametrize("block_rows", [8, 1024])
 def test_same_as_plain_search(make_docs, monkeypatch, block_rows):
-    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (block_rows,))
+    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (None, block_rows))
     rng = random.Random(3)
     words = ["th", "er", "é", "on", "an", "re", " ", " ", "\n", "語"]
     prose = lambda n: "".join(rng.choices(words, k=n))

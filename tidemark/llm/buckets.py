@@ -14,16 +14,17 @@ from tidemark.llm.batches import whole_groups
 BLOCK_ROWS = 1024
 
 
-def bucket_blocks(rows: DataFrame, bucket: list[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def bucket_blocks(rows: DataFrame, bucket: list[str], member: str, sizes: DataFrame | None = None,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Deal the rows of each bucket into blocks such that any two of its rows share one.
 
     A bucket of at most ``block_rows`` rows is one block. A larger one is dealt into parts by the hash
     of ``member``, and each pair of parts makes a block of its own, so that no task holds the whole
     bucket and no pair is left out. Adds ``part`` (0 in small buckets), ``low`` and ``high`` (the
     block's parts) and returns the rows grouped and sorted by block. Buckets of a single row have
-    nothing to compare and are left out.
+    nothing to compare and are left out. ``sizes`` may stand in for ``rows`` when they are counted.
     """
-    sizes = rows.groupBy(*bucket).agg(F.count("*").alias("__n")).where("__n > 1")
+    sizes = (rows if sizes is None else sizes).groupBy(*bucket).agg(F.count("*").alias("__n")).where("__n > 1")
     parts = F.ceil(F.col("__n") / block_rows).cast("int")
     dealt = (rows.join(sizes, bucket)
              .withColumn("__parts", parts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -207,22 +208,23 @@ def sift(found: DataFrame) -> DataFrame:
 
 
 def surroundings(keyed: DataFrame, marks: DataFrame) -> DataFrame:
-    """Fetch the bytes around uncovered anchors: ``(anchor, doc, text_key, start, content)``."""
+    """Fetch the bytes around uncovered anchors: ``(anchor, doc, text_key, place, content)``."""
     wanted = marks.where("NOT covered").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
-    texts = keyed.select("doc", "text_key", "text").join(wanted, ["doc", "text_key"]).select("doc", "text_key", "wanted", "text")
+    # With all columns, as the texts' last use has them, both uses share one shuffle.
+    texts = keyed.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "wanted", "text", "doc_id")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         out: list[list] = [[], [], [], [], []]
-        for doc, key, wanted, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, key, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:4])):
             raw = text.encode()
             for w in wanted:
-                start = max(0, w["place"] - REACH)
-                for column, value in zip(out, (w["anchor"], doc, key, start, raw[start:w["place"] + LENGTH])):
+                own = raw[max(0, w["place"] - REACH):w["place"] + LENGTH]
+                for column, value in zip(out, (w["anchor"], doc, key, w["place"], own)):
                     column.append(value)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], names=["anchor", "doc", "text_key", "start", "content"])
+        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], names=["anchor", "doc", "text_key", "place", "content"])
 
-    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, start int, content binary")
+    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place int, content binary")
 
 
 def repeated_passages(contents: list[bytes], doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> list[tuple[int, int, int]]:
@@ -253,19 +255,43 @@ def repeated_passages(contents: list[bytes], doc: np.ndarray, key: np.ndarray, s
     return list(zip(lines.tolist(), begins.tolist(), (ends - 1 + LENGTH).tolist()))
 
 
-def compare(contexts: DataFrame) -> DataFrame:
+def _alike(anchor: np.ndarray, place: np.ndarray, contents: list[bytes]) -> np.ndarray:
+    """Contents that may share a run of ``LENGTH`` bytes around their anchor with another one.
+
+    Such a run goes on for half of what the anchor leaves of it to the left or to the right at least, so
+    the two contents agree in one of these halves. Anchors that meet by chance do not.
+    """
+    half = REACH // 2
+    offset = np.minimum(place, REACH).tolist()
+    found = np.zeros(len(contents), dtype=bool)
+    for side in ([c[o - half:o] if o >= half else b"" for c, o in zip(contents, offset)],
+                 [c[o + GRAM:o + GRAM + half] for c, o in zip(contents, offset)]):
+        code = np.array([xxhash.xxh64_intdigest(x) if len(x) == half else k for k, x in enumerate(side)], dtype=np.uint64)
+        order = np.lexsort((code, anchor))
+        same = (anchor[order][1:] == anchor[order][:-1]) & (code[order][1:] == code[order][:-1])
+        found[order[1:][same]] = found[order[:-1][same]] = True
+    return np.flatnonzero(found)
+
+
+def compare(contexts: DataFrame, marks: DataFrame) -> DataFrame:
     """``(doc, text_key, start, end)`` of what repeats within the contexts of the same anchor."""
 
     def run(batches):
         for table, _ in whole_groups(batches, ["anchor", "low", "high"], BLOCK_CONTEXTS):
-            doc, key, start = (table[c].to_numpy() for c in ("doc", "text_key", "start"))
-            found = repeated_passages(table["content"].to_pylist(), doc, key, start)
+            contents = table["content"].to_pylist()
+            lines = _alike(table["anchor"].to_numpy(), table["place"].to_numpy(), contents)
+            if len(lines) < 2:
+                continue
+            doc, key, place = (table[c].to_numpy()[lines] for c in ("doc", "text_key", "place"))
+            start = np.maximum(place - REACH, 0)
+            found = repeated_passages([contents[k] for k in lines], doc, key, start)
             if found:
                 line, begin, end = np.array(found).T
                 yield pa.record_batch([pa.array(doc[line]), pa.array(key[line]), pa.array((start[line] + begin).astype(np.int32)),
                                        pa.array((start[line] + end).astype(np.int32))], names=["doc", "text_key", "start", "end"])
 
-    return bucket_blocks(contexts, ["anchor"], "text_key").mapInArrow(run, "doc long, text_key long, start int, end int")
+    return bucket_blocks(contexts, ["anchor"], "text_key", marks.where("NOT covered")) \
+        .mapInArrow(run, "doc long, text_key long, start int, end int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -288,10 +314,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = _keyed(docs)
     marks = sift(text_anchors(keyed)).checkpoint()
-    contexts = surroundings(keyed, marks).checkpoint()
     covered = marks.where("covered").select("doc", "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"),
                                             (F.col("place") + LENGTH).alias("end"))
-    spans = covered.unionByName(compare(contexts)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = covered.unionByName(compare(surroundings(keyed, marks), marks)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = keyed.join(spans, ["doc", "text_key"], "left").select("doc_id", "spans", "text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
