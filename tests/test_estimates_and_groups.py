@@ -127,11 +127,8 @@ def test_daily_active_within_five_percent(spark, data_dir, scale):
 
 
 def test_components_of_a_long_chain(spark):
-    from tidemark.operators.matching import connected_components
-    # a chain 1-2-...-12 through shared keys, a separate pair 20-21, and a key shared by many
-    edges = [(i, f"c{i}") for i in range(1, 12)] + [(i + 1, f"c{i}") for i in range(1, 12)]
-    edges += [(20, "p"), (21, "p")] + [(n, "hub") for n in range(30, 60)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node long, key string")).collect()}
-    assert {n: got[n] for n in range(1, 13)} == {n: 1 for n in range(1, 13)}
-    assert got[20] == got[21] == 20
-    assert {got[n] for n in range(30, 60)} == {30}
+    from tidemark.operators.components import connected_components
+    links = [(i, i + 1) for i in range(1, 60)] + [(21_000, 20_000), (5, 5), (None, 7), (300, 300)] + [(n, 100) for n in range(101, 130)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
+    assert got == {**{n: 1 for n in range(1, 61)}, 20_000: 20_000, 21_000: 20_000, **{n: 100 for n in range(100, 130)}}
+    assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0

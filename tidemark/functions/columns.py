@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 # An optional sign followed by ASCII digits: the only text accepted as an integer.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Digits with an optional fraction and sign: text accepted as a decimal number.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def utc_date(ts: Column | str) -> Column:

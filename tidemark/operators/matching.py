@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.operators.components import connected_components
 
 
 def match_records(df: DataFrame, id_col: str, key: Column, recency: str) -> DataFrame:
@@ -25,36 +25,6 @@ def match_records(df: DataFrame, id_col: str, key: Column, recency: str) -> Data
             .select("match_key", (-F.col("__best.neg")).alias("survivor_id"), "members", "member_count"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected components of a bipartite graph of ``(node, key)`` edges, labelled by least node.
-
-    Label propagation alternates two grouped minimums: each key takes the least label of its nodes,
-    each node the least label of its keys. No pairs of nodes are ever formed, so a key shared by a
-    third of all nodes costs one partial aggregate, not a quadratic blow-up. Labels are written to
-    the checkpoint folder every round, which keeps the plan short and survives lost executors.
-    Rounds continue until no label changes (each round moves labels two hops); ``max_rounds``
-    only bounds it when given. Returns ``(node, component)``.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    # The edges are read every round: store them once instead of recomputing their inputs.
-    e = edges.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node"))
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = e.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        nxt = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("new", "label")).alias("label"),
-                       (F.col("new") < F.col("label")).alias("__changed")))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("__changed").limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def entity_groups(df: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFrame:
     """Records linked transitively by any shared key, as ``(id, group_id, group_size)`` for groups >= 2."""
     parts = [df.select(F.col(id_col).alias("node"), F.concat(F.lit(f"{i}:"), k).alias("key"))
@@ -62,7 +32,10 @@ def entity_groups(df: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFra
     edges = parts[0]
     for p in parts[1:]:
         edges = edges.unionByName(p)
-    comps = connected_components(edges)
+    # Each record is linked with the least one of its key, never with all others that share it.
+    edges = edges.where(F.col("node").isNotNull() & F.col("key").isNotNull())
+    least = edges.groupBy("key").agg(F.min("node").alias("least"))
+    comps = connected_components(edges.join(least, "key").select("node", "least"))
     sized = comps.groupBy("component").agg(F.count("*").alias("group_size")).where("group_size >= 2")
     return (comps.join(sized, "component")
             .select(F.col("node").alias(id_col), F.col("component").alias("group_id"),

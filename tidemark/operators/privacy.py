@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.masking import mask
+from tidemark.sources.sinks import list_dirs
 
 
 def readable_rows(df: DataFrame, grants: DataFrame, key: str = "company_id",
@@ -43,11 +44,16 @@ def mask_columns(df: DataFrame, policy: Iterable[tuple[str, str, int | None]]) -
     return df.select(*cols)
 
 
-def write_extracts(extract: DataFrame, path: str, by: str = "recipient", spread: str = "customer_id") -> None:
-    """Write an extract partitioned by recipient, replacing only the recipients present in it.
+def write_extracts(extract: DataFrame, path: str, by: str = "recipient", spread: str = "customer_id") -> str:
+    """Write an extract partitioned by recipient as a new version, and return that version's folder.
+
+    A version holds all recipients there are; one whose grants were revoked is not in it. Readers take
+    the newest version, which counts once its write has finished.
 
     Rows are spread over tasks by recipient and ``spread`` together, so a recipient granted most of
     the customers is written by many tasks rather than one.
     """
-    (extract.repartition(by, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+    versions = list_dirs(extract.sparkSession, path)
+    target = f"{path}/v={int(versions[-1].split('=')[1]) + 1 if versions else 0:06d}"
+    extract.repartition(by, spread).write.mode("overwrite").partitionBy(by).parquet(target)
+    return target

@@ -4,92 +4,3 @@ Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a Dat
 maintain stored tables write them under a fresh folder of the session's checkpoint root unless an
 output folder is given.
 """
-
-from tidemark.plans import customers as _customers
-from tidemark.plans import governance as _governance
-from tidemark.plans import landing as _landing
-from tidemark.plans import quality as _quality
-
-# Job name -> function of (spark, tables_dir), for command-line use and tests.
-JOBS = {
-    "customer_current_apply": _customers.customer_current_apply,
-    "address_current_apply": _customers.address_current_apply,
-    "customer_full_load_and_cdc": _customers.current_customers_with_export,
-    "customer_state_as_of": _customers.customer_state_as_of,
-    "table_preview": _customers.table_preview,
-    "latest_changes": _customers.latest_changes,
-    "customer_scd2_history": _customers.customer_scd2_history,
-    "address_scd2_history": _customers.address_scd2_history,
-    "status_transitions": _customers.status_transitions,
-    "late_change_events": _customers.late_change_events,
-    "delete_tombstones": _customers.delete_tombstones,
-    "reinserted_customers": _customers.reinserted_customers,
-    "monthly_live_customers": _customers.monthly_live_customers,
-    "reconcile_full_load_current": _customers.reconcile_full_load_current,
-    "unchanged_since_export": _customers.unchanged_since_export,
-    "cdc_operation_counts": _customers.cdc_operation_counts,
-    "duplicate_change_events": _customers.duplicate_change_events,
-    "top_changed_customers": _customers.top_changed_customers,
-    "daily_change_volume": _customers.daily_change_volume,
-    "replication_lag_percentiles": _customers.replication_lag_percentiles,
-    "approx_daily_active_customers": _customers.approx_daily_active_customers,
-    "late_arrivals_by_file": _customers.late_arrivals_by_file,
-    "future_dated_rows": _customers.future_dated_rows,
-    "bronze_csv_table": _landing.bronze_csv_table,
-    "csv_rule_report": _landing.csv_rule_report,
-    "rescued_rows": _landing.rescued_rows,
-    "rescued_field_frequency": _landing.rescued_field_frequency,
-    "csv_duplicate_ids": _landing.csv_duplicate_ids,
-    "csv_header_drift": _landing.csv_header_drift,
-    "csv_schema_inference": _landing.csv_schema_inference,
-    "check_castable_ids": _landing.check_castable_ids,
-    "bronze_csv_test_suite": _landing.bronze_csv_test_suite,
-    "csv_silver_latest": _landing.csv_silver_latest,
-    "modified_file_ingest": _landing.modified_file_ingest,
-    "cdc_rule_report": _quality.cdc_rule_report,
-    "full_load_rule_report": _quality.full_load_rule_report,
-    "common_rule_report": _quality.common_rule_report,
-    "spec_rule_report": _quality.spec_rule_report,
-    "address_rule_report": _quality.address_rule_report,
-    "ingestion_audit": _quality.ingestion_audit,
-    "strict_email_check": _quality.strict_email_check,
-    "email_quality_by_company": _quality.email_quality_by_company,
-    "email_domain_counts": _quality.email_domain_counts,
-    "check_required_columns": _quality.check_required_columns,
-    "check_key_integrity": _quality.check_key_integrity,
-    "load_row_counts": _quality.load_row_counts,
-    "distinct_key_count": _quality.distinct_key_count,
-    "column_profile": _quality.column_profile,
-    "cleanse_types": _governance.cleanse_types,
-    "cleanse_nulls": _governance.cleanse_nulls,
-    "cleanse_encoding": _governance.cleanse_encoding,
-    "record_matching": _governance.record_matching,
-    "customer_entity_groups": _governance.customer_entity_groups,
-    "grant_coverage": _governance.grant_coverage,
-    "tenant_row_filter": _governance.tenant_row_filter,
-    "column_masking": _governance.column_masking,
-    "silver_customer_publish": _governance.silver_customer_publish,
-    "recipient_extract": _governance.recipient_extract,
-    "address_current_primary": _governance.address_current_primary,
-    "company_customer_summary": _governance.company_customer_summary,
-    "company_group_rollup": _governance.company_group_rollup,
-    "orphan_addresses": _governance.orphan_addresses,
-    "customer_with_addresses": _governance.customer_with_addresses,
-}
-
-from tidemark.plans import jobs as _jobs
-
-JOBS.update({
-    "customer_cdc_landing": _jobs.customer_cdc_landing,
-    "customer_full_load_ingest": _jobs.customer_full_load_ingest,
-    "bronze_csv_ingest": _jobs.bronze_csv_ingest,
-    "customer_current_stream": _jobs.customer_current_stream,
-    "customer_daily_merge": _jobs.customer_daily_merge,
-    "customer_full_load_and_cdc_job": _jobs.customer_full_load_and_cdc,
-    "high_water_mark_load": _jobs.high_water_mark_load,
-    "retention_split": _jobs.retention_split,
-    "config_driven_ingest": _jobs.config_driven_ingest,
-    "sql_over_tables": _jobs.sql_over_tables,
-    "schema_store_reset": _jobs.schema_store_reset,
-    "change_burst_customers": _jobs.change_burst_customers,
-})

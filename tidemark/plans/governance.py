@@ -70,7 +70,7 @@ def grant_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tenant_row_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = customers.current_customers_with_export(spark, tables_dir).select("customer_id", "company_id")
     grants = Tables(spark, tables_dir)("access_grants")
-    return privacy.readable_rows(live, grants).select("principal", "customer_id").dropDuplicates()
+    return privacy.readable_rows(live, grants).select("principal", "customer_id")
 
 
 def column_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +103,7 @@ def recipient_extract(spark: SparkSession, tables_dir: str, out_dir: str | None
     grants = Tables(spark, tables_dir)("access_grants").where(F.col("principal_type") == "recipient")
     rows = privacy.readable_rows(silver_customers(spark, tables_dir), grants)
     extract = rows.select(F.col("principal").alias("recipient"), *SILVER_COLUMNS)
-    privacy.write_extracts(extract, out_dir)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.parquet(privacy.write_extracts(extract, out_dir))
     return back.select("recipient", *SILVER_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from tidemark.operators.cdc import (LIVE, apply_changes, event_rows_as_state, fe
                                     merge_states, payload_columns, snapshot_state, visible_rows, with_visible)
 from tidemark.plans import customers
 from tidemark.plans.quality import enabled_specs
-from tidemark.session import Tables, scratch_dir
+from tidemark.session import Tables, ensure_checkpoint_dir, scratch_dir
 from tidemark.sources.bronze import export_bronze
 from tidemark.sources.sinks import list_dirs, path_exists, stream_location
 from tidemark.streaming.runs import ChangeFileLanding, CsvLanding, CurrentStateStream
@@ -142,25 +142,26 @@ def customer_daily_merge(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 class FullLoadAndCdc:
-    """Bootstrap from the export once, then apply only change events newer than the stored mark."""
+    """Bootstrap from the export once, then apply only change events that have landed since the last run."""
 
     def __init__(self, spark: SparkSession, root: str, spec: CdcSpec = CUSTOMER_SPEC, arrival: str = "commit_ts"):
         self.spark, self.root, self.spec, self.arrival = spark, root.rstrip("/"), spec, arrival
         self.store = StateStore(spark, f"{self.root}/state", spec)
         self.mark = maintenance.HighWaterMark(spark, f"{self.root}/mark")
+        self.landed = maintenance.ArrivalLedger(spark, f"{self.root}/landed", arrival)
 
     def run(self, export: DataFrame | None, feed: DataFrame, payload: list[str]) -> DataFrame:
         """Apply new changes (and, on the first run, the export when one is given)."""
         if export is not None and not self.store.has_part("export"):
             self.store.write_part(snapshot_state(export.select(*self.spec.keys, *payload), self.spec, payload),
                                   "export")
-        mark = self.mark.read()
-        new = maintenance.load_since(feed, self.arrival, mark)
-        stats = new.agg(F.count("*").alias("n"), F.max(self.arrival).alias("m")).first()
-        if stats.n:
-            run_id = len(self.store.part_ids())
-            self.store.write_part(feed_state(new, self.spec, payload), f"run{run_id:06d}")
-            self.mark.store(stats.m)
+        ensure_checkpoint_dir(self.spark)
+        new, units = self.landed.unseen(feed)
+        if units.head(1):
+            # Named by the ledger's run: a run stopped before the ledger was stored is written over.
+            self.store.write_part(feed_state(new, self.spec, payload), f"run{self.landed.runs():06d}")
+            self.mark.store(feed.agg(F.max(self.arrival)).first()[0])
+            self.landed.store(units)
         current = visible_rows(self.store.state(), self.spec, payload)
         current.write.mode("overwrite").parquet(f"{self.root}/current")
         return self.spark.read.parquet(f"{self.root}/current")
@@ -178,16 +179,16 @@ def customer_full_load_and_cdc(spark: SparkSession, tables_dir: str, work_dir: s
 class HistoryJob:
     """Keep a type-2 history table up to date across runs.
 
-    The first run builds every version. A later run reads the stored arrival mark, finds the keys
-    touched by events that arrived since, and rebuilds only those keys' versions from all of their
+    The first run builds every version. A later run finds the keys touched by events that have landed
+    since, whatever their commit time, and rebuilds only those keys' versions from all of their
     events: their open versions are closed and new ones appended, and a late event in the middle of
     a key's history corrects the versions after it. Untouched keys keep their stored versions. Each
-    run writes a new version of the table, then advances the mark.
+    run writes a new version of the table, then notes what had landed.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: CdcSpec, columns: list[str], arrival: str = "commit_ts"):
         self.spark, self.root, self.spec, self.columns, self.arrival = spark, root.rstrip("/"), spec, columns, arrival
-        self.mark = maintenance.HighWaterMark(spark, f"{self.root}/mark")
+        self.landed = maintenance.ArrivalLedger(spark, f"{self.root}/landed", arrival)
 
     def _versions(self, feed: DataFrame) -> DataFrame:
         cols = [*self.spec.keys, *([self.spec.tiebreak] if self.spec.tiebreak else []), *self.columns,
@@ -196,21 +197,20 @@ class HistoryJob:
 
     def run(self, feed: DataFrame) -> DataFrame:
         tables = list_dirs(self.spark, f"{self.root}/history")
-        mark = self.mark.read()
-        if mark is None or not tables:
+        ensure_checkpoint_dir(self.spark)
+        new, units = self.landed.unseen(feed)
+        if not tables:
             out = self._versions(feed)
         else:
             keys = list(self.spec.keys)
-            touched = maintenance.load_since(feed, self.arrival, mark).select(*keys).dropna().distinct()
+            touched = new.select(*keys).dropna().distinct()
             stored = self.spark.read.parquet(f"{self.root}/history/{tables[-1]}")
             out = (stored.join(touched, keys, "left_anti")
                    .unionByName(self._versions(feed.join(touched, keys, "left_semi"))))
         nxt = 0 if not tables else int(tables[-1].split("=")[1]) + 1
         path = f"{self.root}/history/v={nxt:06d}"
         out.write.mode("overwrite").parquet(path)
-        newest = feed.agg(F.max(self.arrival)).first()[0]
-        if newest is not None:
-            self.mark.store(newest)
+        self.landed.store(units)
         return self.spark.read.parquet(path)
 
 
@@ -229,7 +229,7 @@ def high_water_mark_load(spark: SparkSession, tables_dir: str, work_dir: str | N
     log.info("loaded %d rows; mark now %s", n, store.read())
     if not list_dirs(spark, target) and not path_exists(spark, f"{target}/_SUCCESS"):
         return spark.createDataFrame([], feed.schema)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("load")
 
 
 def retention_split(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

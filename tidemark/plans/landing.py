@@ -170,7 +170,8 @@ def modified_file_ingest(spark: SparkSession, tables_dir: str, work_dir: str | N
     recs = bound_records(csv_records(todo)).select(
         "id", "text", "_rescued_data", "_source_file", "_source_modified_at",
         F.current_timestamp().alias("_ingested_at"))
-    run = f"{bronze_path}/run={len(list_dirs(spark, bronze_path)):06d}"
-    recs.write.mode("overwrite").parquet(run)
-    new.write.mode("overwrite").parquet(f"{ledger_path}/run={len(list_dirs(spark, ledger_path)):06d}")
+    # Both go by the ledger's run number: a run stopped between the two writes is written over.
+    run = f"run={len(list_dirs(spark, ledger_path)):06d}"
+    recs.write.mode("overwrite").parquet(f"{bronze_path}/{run}")
+    new.write.mode("overwrite").parquet(f"{ledger_path}/{run}")
     return spark.read.parquet(bronze_path).drop("run")

@@ -54,6 +54,17 @@ def raw_id() -> Column:
     return _field("id")
 
 
+def _distinct_keys(entries: Column) -> Column:
+    """Number the repeats of a key by their place (``note``, ``note#4``), so that no value is lost.
+
+    A file may itself hold a column called ``note#4``; going over the entries again settles that, too.
+    """
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.transform(entries, lambda e, i: F.struct(
+        F.when(F.array_position(keys, e["key"]) == i + 1, e["key"])
+        .otherwise(F.concat(e["key"], F.lit("#"), (i + 1).cast("string"))).alias("key"), e["value"].alias("value")))
+
+
 def bound_records(records: DataFrame) -> DataFrame:
     """Data records with ``id``, ``text``, ``_rescued_data`` and the raw id in ``_raw_id``."""
     data = records.where(F.col("record_no") >= 1)
@@ -61,12 +72,14 @@ def bound_records(records: DataFrame) -> DataFrame:
     id_value = parse_int(rid)
     text = F.nullif(_field("text"), F.lit(""))
     idx = F.sequence(F.lit(1), F.size("names"))
+    lowered = F.transform(F.col("names"), lambda x: F.lower(x))
+    bound = F.array(*[F.array_position(lowered, F.lit(c)).cast("int") for c in BOUND_COLUMNS])
     others = F.filter(
         F.transform(idx, lambda i: F.struct(
             F.element_at("names", i).alias("key"),
             F.try_element_at(F.col("fields"), i).alias("value"),
             i.alias("pos"))),
-        lambda e: (~F.lower(e["key"]).isin(*BOUND_COLUMNS)) & (e["pos"] <= F.size("fields")))
+        lambda e: ~F.array_contains(bound, e["pos"]) & (e["pos"] <= F.size("fields")))
     entries = F.transform(others, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
     bad_id = F.when(rid.isNotNull() & (rid != F.lit("")) & id_value.isNull(),
                     F.array(F.struct(F.lit("id").alias("key"), rid.alias("value"))))
@@ -74,7 +87,7 @@ def bound_records(records: DataFrame) -> DataFrame:
                      F.array(F.struct(F.lit("_corrupt_record").alias("key"), F.col("raw").alias("value"))))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     all_entries = F.concat(entries, F.coalesce(bad_id, empty), F.coalesce(corrupt, empty))
-    rescued = F.when(F.size(all_entries) > 0, F.to_json(F.map_from_entries(all_entries)))
+    rescued = F.when(F.size(all_entries) > 0, F.to_json(F.map_from_entries(_distinct_keys(_distinct_keys(all_entries)))))
     return data.select(
         id_value.alias("id"), text.alias("text"), rescued.alias("_rescued_data"),
         F.col("file_path").alias("_source_file"), F.col("modified_at").alias("_source_modified_at"),

@@ -10,7 +10,10 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: T.StructTyp
     """Register an external Parquet table at ``path`` with a comment, before anything is written.
 
     Dropping an earlier registration of the same name only forgets its metadata; no data is removed.
+    A plain name is taken in the current database, so a temporary view of that name is left alone.
     """
+    if "." not in name:
+        name = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema, description=comment)
 
@@ -24,10 +27,6 @@ def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-compatible store)."""
     jvm = spark.sparkContext._jvm
