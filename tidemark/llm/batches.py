@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def by_text_bytes(batches: Iterator[pa.RecordBatch], column: int, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
@@ -35,6 +35,7 @@ def map_texts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], p
             out = function(piece)
             if out is not None and out.num_rows:
                 yield out
+        pa.default_memory_pool().release_unused()  # the process serves later stages, too
 
     return df.mapInArrow(run, schema)
 

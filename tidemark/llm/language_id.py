@@ -17,7 +17,7 @@ RUN_WORDS = 16
 SEQUENCE_WORDS = 64
 BUCKETS = 1 << 16
 LEXICON_SHARE = 0.8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 BLOCK = 128
 UNDETERMINED = "und"
 

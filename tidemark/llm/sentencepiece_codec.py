@@ -18,7 +18,7 @@ from tidemark.llm.batches import map_texts
 
 SPACE = "▁"
 NONE = 1 << 24
-CACHED_SEGMENTS = 1_000_000
+CACHED_SEGMENTS = 400_000
 LONG_SEGMENT = 48
 SIDE_BY_SIDE = 8192  # segments whose agendas fit in a processor's cache together
 
