@@ -7,13 +7,17 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.test_landing_csv import files_df
 from tests.test_stateful import SPEC, _feed
+from tidemark.config import SourceConfig
 from tidemark.functions.columns import parse_int
 from tidemark.operators import maintenance
 from tidemark.operators.privacy import write_extracts
 from tidemark.plans import customers, jobs
 from tidemark.sources.landing import bronze_csv
+from tidemark.streaming.runs import ChangeFileLanding
 
 D = dt.datetime
 
@@ -82,3 +86,28 @@ def test_target_table_after_analyst_sql(spark, data_dir):
     before = customers.customer_current_apply(spark, tables).count()
     jobs.sql_over_tables(spark, tables).count()
     assert customers.customer_current_apply(spark, tables).count() == before
+
+
+def test_a_change_ten_days_late_counts_in_its_hour(spark):
+    folder = tempfile.mkdtemp(prefix="bursts-")
+    hour = D(2026, 1, 1, 5)
+    old = [(1, "I", "01", None, hour, hour), (1, "U", "02", None, hour, hour)]
+    batches = [old, [(2, "I", "03", None, D(2026, 1, 11), D(2026, 1, 11))], [(1, "U", "02", None, hour, hour), (1, "U", "04", None, hour, D(2026, 1, 11))]]
+    for rows in batches:
+        _feed(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    found = jobs.change_burst_customers(spark, "", feed_path=folder, max_files=1).collect()
+    assert [(r.customer_id, r.window_start, r.events) for r in found] == [(1, hour, 3)]
+
+
+def test_new_columns_of_later_change_files_are_rescued(spark):
+    source, root = tempfile.mkdtemp(prefix="changes-"), tempfile.mkdtemp(prefix="landed-")
+    feed = _feed(spark, [(1, "I", "01", "a@x.io", D(2026, 1, 1), D(2026, 1, 1))])
+    job = ChangeFileLanding(spark, SourceConfig(path=source, format="parquet"), root)
+    feed.write.mode("append").parquet(source)
+    job.run_available()
+    for value in ("gold", None):
+        feed.withColumn("customer_id", F.lit(2).cast("long")).withColumn("tier", F.lit(value).cast("string")).coalesce(1).write.mode("append").parquet(source)
+    job.run_available()
+    landed = sorted((r.customer_id, r._rescued_data or "") for r in job.table().collect())
+    assert landed == [(1, ""), (2, ""), (2, '{"tier":"gold"}')]
+    assert "tier" not in job.table().columns

@@ -50,7 +50,7 @@ def test_landing_keeps_every_row_and_counts_rules(spark, data_dir):
     job.run_available()  # a second run finds nothing new
     landed = job.table()
     assert landed.count() == feed.count()
-    assert set(landed.columns) == (set(feed.columns) - {"file_name"}) | {"_ingested_at", "_source_system"}
+    assert set(landed.columns) == (set(feed.columns) - {"file_name"}) | {"_rescued_data", "_ingested_at", "_source_system"}
     assert landed.where(F.col("_source_system") != "aurora_mysql_dms").count() == 0
     got = {(r.rule, r.passed, r.failed) for r in job.rule_report().collect()}
     want = {(r.rule, r.passed, r.failed) for r in quality.rule_report(feed, quality.cdc_rules()).collect()}

@@ -34,7 +34,7 @@ def customer_cdc_landing(spark: SparkSession, tables_dir: str, work_dir: str | N
     source = source or SourceConfig(path=Tables(spark, tables_dir).path("customer_cdc"))
     job = ChangeFileLanding(spark, source, work_dir)
     job.run_available()
-    return job.table()
+    return job.table().drop("_rescued_data")  # the table's own columns
 
 
 def customer_full_load_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -366,29 +366,26 @@ def schema_store_reset(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
 def change_burst_customers(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                            feed_path: str | None = None, threshold: int = 3,
-                           lateness: str = "6 days", max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None) -> DataFrame:
     """Customers with at least ``threshold`` distinct changes in one UTC clock hour, from a stream.
 
-    The stream drops copies of a change by ``change_seq`` and counts distinct events per customer
-    and hour window in update mode, keeping window state for rows up to ``lateness`` late. Each
-    micro-batch's updated counts go to their own folder; the result takes the final count.
+    Each micro-batch keeps the distinct changes it saw, by customer and hour, in its own folder, which
+    a replayed batch overwrites. Counting runs over all of them, so a row counts in its own hour
+    however late it arrives, and copies of a change count once even when batches part them.
     """
     work_dir = work_dir or scratch_dir(spark, "change_bursts")
-    feed = parquet_stream(spark, feed_path or Tables(spark, tables_dir).path("customer_cdc"), max_files).where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
-    counts = (feed.withWatermark("updated_at", lateness)
-              .dropDuplicates(["change_seq", "updated_at"])
-              .groupBy("customer_id", F.window("updated_at", "1 hour").alias("w"))
-              .agg(F.count("*").alias("events")))
-    out = f"{work_dir}/counts"
+    feed = parquet_stream(spark, feed_path or Tables(spark, tables_dir).path("customer_cdc"), max_files)
+    changes = feed.where("customer_id IS NOT NULL AND updated_at IS NOT NULL").select(
+        "customer_id", F.window("updated_at", "1 hour")["start"].alias("window_start"), "change_seq")
+    kept = f"{work_dir}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("customer_id", F.col("w.start").alias("window_start"), "events")
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}"))
+        batch.distinct().write.mode("overwrite").parquet(f"{kept}/batch={batch_id:09d}")
 
-    (counts.writeStream.outputMode("update").foreachBatch(write)
-     .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
-     .awaitTermination())
-    if not list_dirs(spark, out):
+    (changes.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    if not list_dirs(spark, kept):
         return spark.createDataFrame([], "customer_id bigint, window_start timestamp, events bigint")
-    final = spark.read.parquet(out).groupBy("customer_id", "window_start").agg(F.max("events").alias("events"))
-    return final.where(F.col("events") >= threshold)
+    return (spark.read.parquet(kept).select("customer_id", "window_start", "change_seq").distinct()
+            .groupBy("customer_id", "window_start").agg(F.count("*").alias("events"))
+            .where(F.col("events") >= threshold))

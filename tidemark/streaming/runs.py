@@ -28,6 +28,7 @@ from tidemark.streaming.state_store import StateStore
 log = logging.getLogger(__name__)
 
 METRIC_SCHEMA = "batch_id long, rule string, passed long, failed long"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _trigger(writer, trigger: dict | None):
@@ -59,7 +60,8 @@ class ChangeFileLanding:
 
     ``root`` holds ``schema/`` (the stored file schema), ``checkpoint/``, ``bronze/`` and ``metrics/``.
     The file schema is inferred once (or taken from the source configuration) and stored; later runs
-    read it from the store, so the stream's columns do not change under it.
+    read it from the store, so the stream's columns do not change under it. Columns that only later
+    Parquet or JSON files have are kept in ``_rescued_data``, a JSON object of their non-NULL values.
     """
 
     def __init__(self, spark: SparkSession, source: SourceConfig, root: str, rules=None,
@@ -78,22 +80,40 @@ class ChangeFileLanding:
         return self.schema_store.get_or_infer(infer)[0]
 
     def _stream(self) -> DataFrame:
+        """The paths of new files. Their contents are read by the micro-batch, which can see all their columns."""
         folder, location_options = stream_location(self.spark, self.source.path)
-        reader = (self.spark.readStream.format(self.source.format).schema(self.file_schema())
-                  .options(**self.source.reader_options()).options(**location_options))
+        reader = self.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**location_options)
         if self.source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.source.max_files_per_trigger)
-        df = reader.load(folder)
-        drop = [c for c in (self.source.file_column,) if c and c in df.columns]
-        return (df.drop(*drop).withColumn("_ingested_at", F.current_timestamp())
-                .withColumn("_source_system", F.lit(self.source_system)))
+        return reader.load(folder).select("path")
+
+    def _read(self, paths: list[str], stored: T.StructType) -> DataFrame:
+        """Rows of the files in the stored columns, with values of any other column in ``_rescued_data``."""
+        reader = self.spark.read.format(self.source.format).options(**self.source.reader_options())
+        new = []
+        if self.source.format != "csv":
+            known = {name.lower() for name in stored.names}
+            found = reader.option("mergeSchema", "true").load(paths).schema
+            new = [field for field in found.fields if field.name.lower() not in known]
+        df = reader.schema(T.StructType(stored.fields + new)).load(paths)
+        rescued = F.lit(None).cast("string")
+        if new:
+            names = [f"`{field.name.replace('`', '``')}`" for field in new]
+            rescued = F.nullif(F.to_json(F.struct(*names)), F.lit("{}"))
+        drop = [c for c in (self.source.file_column,) if c and c in stored.names]
+        return df.select("*", rescued.alias("_rescued_data")).drop(*drop, *[field.name for field in new])
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        observed, obs = quality.observed(batch, self.rules, name=f"landing_{batch_id}")
+        paths = [row.path for row in batch.collect()]
+        if not paths:
+            return
+        rows = (self._read(paths, self.file_schema()).withColumn("_ingested_at", F.current_timestamp())
+                .withColumn("_source_system", F.lit(self.source_system)))
+        observed, obs = quality.observed(rows, self.rules, name=f"landing_{batch_id}")
         observed.write.mode("overwrite").parquet(f"{self.root}/bronze/batch={batch_id:09d}")
-        rows = quality.observation_rows(obs.get, list(self.rules))
-        _write_metrics(self.spark, f"{self.root}/metrics", batch_id, rows)
-        log.info("landed batch %s: %s rows", batch_id, rows[0][1] + rows[0][2] if rows else 0)
+        counts = quality.observation_rows(obs.get, list(self.rules))
+        _write_metrics(self.spark, f"{self.root}/metrics", batch_id, counts)
+        log.info("landed batch %s: %s rows", batch_id, counts[0][1] + counts[0][2] if counts else 0)
 
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream; ``trigger`` is passed to ``DataStreamWriter.trigger`` (default availableNow)."""
