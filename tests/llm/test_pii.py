@@ -57,3 +57,12 @@ def test_revealing_terms_and_odd_rows(make_docs):
     assert clean[300] == copied.replace("sam@mail.example.com", "<EMAIL>")
     assert sanitise(docs).schema == docs.schema
     assert find_spans(make_docs([])).count() == 0
+
+
+def test_copies_of_a_passage_do_not_outvote_others(make_docs):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"word{chr(97 + rng.randrange(26))}" for _ in range(n))
+    rows = [(i, prose(40)) for i in range(100)] + [(200 + i, f"{prose(10)} Quillfeather, jo@mail.example.com {prose(10)}") for i in range(5)]
+    rows += [(300 + i, rows[-1][1]) for i in range(30)]
+    clean = {r.doc_id: r.text for r in sanitise(make_docs(rows)).collect()}
+    assert not [i for i, t in clean.items() if "Quillfeather" in t]

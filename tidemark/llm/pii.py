@@ -122,14 +122,13 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCL
 
     Co-occurrence is counted in distinct texts of the whole corpus. A term discloses the share
     ``PMI(term, entity) / IC(entity)`` of what the entity's name itself would tell: 1 if it is found
-    nowhere else, 0 if it is as common elsewhere. As copies of one passage are no evidence, a pair
-    needs ``LEAST_CONTEXTS`` different contexts, none of them making up over half of its occurrences.
+    nowhere else, 0 if it is as common elsewhere. Copies of a passage count once: a pair needs
+    ``LEAST_CONTEXTS`` different contexts, however often each of them is repeated.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term", F.xxhash64("n.context").alias("context"))
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("all"), F.max("n").alias("top")) \
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("top") <= F.col("all"))).select("entity", "term")
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts")) \
+        .where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "term")
     joint = near.join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both")).checkpoint()
     if not joint.head(1):
         return joint.select("entity", "term")
