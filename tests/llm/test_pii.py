@@ -66,3 +66,16 @@ def test_copies_of_a_passage_do_not_outvote_others(make_docs):
     rows += [(300 + i, rows[-1][1]) for i in range(30)]
     clean = {r.doc_id: r.text for r in sanitise(make_docs(rows)).collect()}
     assert not [i for i, t in clean.items() if "Quillfeather" in t]
+
+
+def test_revealing_terms_far_from_the_address_and_without_it(make_docs):
+    rng = random.Random(7)
+    prose = lambda n: " ".join(f"word{chr(97 + rng.randrange(26))}" for _ in range(n))
+    rows = [(i, prose(60)) for i in range(100)]
+    rows += [(200 + i, f"(Quillfeather) {prose(30)} jo@mail.example.com {prose(20)} Quillfeather.") for i in range(6)]
+    rows += [(300, f"{prose(10)} -- Quillfeather, {prose(10)}")]
+    rows += [(400 + i, f"{prose(30)} Marlowquist {prose(30)} kim@mail.example.com {prose(5)}") for i in range(2)]
+    clean = {r.doc_id: r.text for r in sanitise(make_docs(rows)).collect()}
+    assert not [i for i, t in clean.items() if "Quillfeather" in t or "Marlowquist" in t]
+    assert clean[200].startswith("(<NAME>) word") and clean[200].endswith(" <NAME>.") and " -- <NAME>, " in clean[300]
+    assert all(clean[i] == t for i, t in rows[:100])

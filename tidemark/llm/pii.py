@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +22,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^ \t-\r]+")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-NEAR_WORDS = 6
-LEAST_CONTEXTS = 3
+CONTEXT_WORDS = 6
 DISCLOSURE = 0.9
 SMALL_ROWS = 100_000
 
@@ -64,52 +63,52 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _nearby(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Terms within a few words of each span, with the entity they stand by and a name for the context."""
-    if not spans:
-        return []
-    words = [m.span() for m in WORD.finditer(text)]
-    starts = [a for a, _ in words]
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Words of three characters or more, without punctuation around them, that no span touches."""
     covered = sorted((a, b) for _, a, b in spans)
-    free, k = [], 0
-    for a, b in words:
+    out, k = [], 0
+    for m in WORD.finditer(text):
+        a, b = m.span()
         while k < len(covered) and covered[k][1] <= a:
             k += 1
-        free.append(k == len(covered) or covered[k][0] >= b)
+        term = m[0].strip(PUNCTUATION)
+        if len(term) >= 3 and (k == len(covered) or covered[k][0] >= b):
+            a += m[0].index(term)
+            out.append((term, a, a + len(term)))
+    return out
+
+
+def _owners(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """The entity that each span names, and the words around it, by which copies of a passage are known."""
+    terms = _terms(text, spans) if spans else []
+    starts = [a for _, a, _ in terms]
     out = []
     for kind, start, end in spans:
-        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end)
-        terms = []
-        for i in [*range(max(0, first - NEAR_WORDS), max(0, first)), *range(last, min(len(words), last + NEAR_WORDS))]:
-            a, b = words[i]
-            term = text[a:b].strip(PUNCTUATION)
-            if free[i] and len(term) >= 3:
-                a += text[a:b].index(term)
-                terms.append((term, a, a + len(term)))
-        context = " ".join(t for t, *_ in terms)
-        out += [{"entity": f"{kind}:{text[start:end]}", "term": t, "start": a, "end": b, "context": context} for t, a, b in terms]
+        i = bisect_left(starts, start)
+        context = " ".join(t for t, *_ in terms[max(0, i - CONTEXT_WORDS):i + CONTEXT_WORDS])
+        out.append({"entity": f"{kind}:{text[start:end]}", "context": context})
     return out
 
 
 SPAN = "struct<kind:string,start:int,end:int>"
-NEAR = "struct<entity:string,term:string,start:int,end:int,context:string>"
+OWNER = "struct<entity:string,context:string>"
 
 
 def find_base(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (hash of the text), ``base`` spans and ``near`` terms of every row."""
+    """``doc_id``, ``text_key`` (hash of the text), ``base`` spans and their ``owners`` of every row."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    near_kinds = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.string())]))
+    owner_kinds = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string())]))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch.column(2).to_pylist()]
         found = [personal_data(t) for t in texts]
         base = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found], kinds)
-        near = pa.array([_nearby(t, spans) for t, spans in zip(texts, found)], near_kinds)
-        return pa.record_batch([batch.column(0), batch.column(1), base, near], names=["doc_id", "text_key", "base", "near"])
+        owners = pa.array([_owners(t, spans) for t, spans in zip(texts, found)], owner_kinds)
+        return pa.record_batch([batch.column(0), batch.column(1), base, owners], names=["doc_id", "text_key", "base", "owners"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_texts(rows, "text", run, f"doc_id {kind}, text_key long, base array<{SPAN}>, near array<{NEAR}>")
+    return map_texts(rows, "text", run, f"doc_id {kind}, text_key long, base array<{SPAN}>, owners array<{OWNER}>")
 
 
 def _sized(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
@@ -117,33 +116,72 @@ def _sized(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Pairs ``(entity, term)`` in which the term gives the entity away.
+def _words(texts: DataFrame) -> DataFrame:
+    """The different words of each text as ``term``, without punctuation around them; other columns stay."""
+    edge, space = r"!-/:-@\[-`{-~", r" \t-\r"
+    between = rf"(?:(?<![{edge}])[{edge}]++)?+[{space}][{edge}{space}]*+"
+    words = F.array_distinct(F.split(F.concat(F.lit(" "), "text", F.lit(" ")), between))
+    return texts.select(*[c for c in texts.columns if c != "text"], F.explode(words).alias("term")).where(F.length("term") >= 3)
+
+
+def _terms_of(texts: DataFrame) -> DataFrame:
+    """``(text_key, term)`` of all words outside personal data."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, terms = [], []
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            own = {t for t, *_ in _terms(text, personal_data(text))}
+            keys += [key] * len(own)
+            terms += own
+        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(terms, pa.string())], names=["text_key", "term"])
+
+    return map_texts(texts, "text", run, "text_key long, term string").distinct()
+
 
-    Co-occurrence is counted in distinct texts of the whole corpus. A term discloses the share
-    ``PMI(term, entity) / IC(entity)`` of what the entity's name itself would tell: 1 if it is found
-    nowhere else, 0 if it is as common elsewhere. Copies of a passage count once: a pair needs
-    ``LEAST_CONTEXTS`` different contexts, however often each of them is repeated.
+def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """Each ``term`` that gives an entity away.
+
+    Co-occurrence is counted in distinct texts of the whole corpus, anywhere in a text. A term discloses
+    the share ``PMI(term, entity) / IC(entity)`` of what the entity's name itself would tell: 1 if it is
+    found nowhere else, 0 if it is as common elsewhere. Copies of a passage count once: the entity must
+    stand by the term in two different contexts, as a single one tells a name from no other rare word.
+
+    A term in ``t`` of ``n`` texts cannot reach the threshold for an entity in ``e`` of them if
+    ``t > n ** (1 - disclosure) * e ** disclosure``; such pairs are never made.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term", F.xxhash64("n.context").alias("context"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts")) \
-        .where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "term")
-    joint = near.join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both")).checkpoint()
-    if not joint.head(1):
-        return joint.select("entity", "term")
-    terms = _sized(joint.select("term").distinct())
-    entities = found.select("text_key", F.explode(F.array_distinct("near.entity")).alias("entity")) \
-        .join(_sized(joint.select("entity").distinct()), "entity").groupBy("entity").agg(F.countDistinct("text_key").alias("with_entity"))
-    edge = r"[!-/:-@\[-`{-~]+"
-    words = F.array_distinct(F.split("text", r"[ \t-\r]+"))
-    spread = docs.select(F.xxhash64("text").alias("text_key"), F.explode(words).alias("word")) \
-        .select("text_key", F.regexp_replace("word", f"^{edge}|{edge}$", "").alias("term")) \
-        .join(terms, "term").groupBy("term").agg(F.countDistinct("text_key").alias("with_term"))
-    texts = F.lit(float(found.select("text_key").distinct().count()))
-    told = F.log(texts * F.col("both") / (F.col("with_entity") * F.col("with_term"))) / F.log(texts / F.col("with_entity"))
-    return (joint.join(entities, "entity").join(spread, "term")
-            .where((F.col("with_entity") < texts) & (told >= disclosure)).select("entity", "term"))
+    own = found.select("text_key", F.explode("owners").alias("o")).select("text_key", "o.entity", F.xxhash64("o.context").alias("context")) \
+        .groupBy("text_key", "entity").agg(F.min("context").alias("low"), F.max("context").alias("high"))
+    count = found.select("text_key").distinct().count()
+    entities = own.groupBy("entity").agg(F.count("*").alias("with_entity"), F.min("low").alias("a"), F.max("high").alias("b")) \
+        .where((F.col("a") != F.col("b")) & F.col("with_entity").between(2, count - 1)).select("entity", "with_entity").checkpoint()
+    carriers = own.join(_sized(entities), "entity").withColumn("most", F.pow(F.lit(float(count)), F.lit(1 - disclosure)) * F.pow("with_entity", F.lit(disclosure)) + 1e-6).checkpoint()
+    held = _terms_of(texts.join(_sized(carriers.select("text_key").distinct()), "text_key")).checkpoint()
+    shared = held.groupBy("term").count().where("count > 1").select("term").checkpoint()
+    copies = found.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    # The copies of a text add up to one.
+    words = _words(texts.join(_sized(copies), "text_key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("part")))
+    if shared.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        words = words.join(F.broadcast(shared), "term")
+    spread = words.groupBy("term").agg(F.round(F.sum("part")).alias("with_term")) \
+        .where(F.col("with_term") <= F.lit(carriers.agg(F.max("most")).first()[0] or 0.0)).join(shared, "term", "left_semi").checkpoint()
+    told = F.log(count * F.col("both") / (F.col("with_entity") * F.col("with_term"))) / F.log(count / F.col("with_entity"))
+    return held.join(_sized(spread), "term").join(_sized(carriers), "text_key").where("with_term <= most") \
+        .groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both"), F.min("low").alias("a"), F.max("high").alias("b")) \
+        .where((F.col("a") != F.col("b")) & (F.col("both") > 1) & (told >= disclosure)).select("term").distinct().checkpoint()
+
+
+def _mark(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``text_key`` and spans of every place where one of the terms stands, for texts that have any."""
+    hits = _words(texts).join(_sized(terms), "term").groupBy("text_key").agg(F.collect_set("term").alias("own")).checkpoint()
+    kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        spans = []
+        for text, own in zip(batch.column(1).to_pylist(), map(set, batch.column(2).to_pylist())):
+            spans.append([{"kind": "term", "start": a, "end": b} for t, a, b in _terms(text, personal_data(text)) if t in own])
+        return pa.record_batch([batch.column(0), pa.array(spans, kinds)], names=["text_key", "terms"])
+
+    return map_texts(texts.join(_sized(hits), "text_key").select("text_key", "text", "own"), "text", run, f"text_key long, terms array<{SPAN}>") \
+        .dropDuplicates(["text_key"]).checkpoint()
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -158,11 +196,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     found = find_base(docs).checkpoint()
-    pairs = revealing_terms(docs, found)
-    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term", "n.start", "n.end")
-    terms = near.join(pairs, ["entity", "term"]) \
-        .select("text_key", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span")).distinct() \
-        .groupBy("text_key").agg(F.array_sort(F.collect_list("span")).alias("terms"))
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
+    terms = _sized(_mark(texts, revealing_terms(texts, found)))
     none = F.array().cast(f"array<{SPAN}>")
     return found.join(terms, "text_key", "left") \
         .select("doc_id", "text_key", "base", F.concat("base", F.coalesce("terms", none)).alias("spans"))
