@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (html_text, language_id, lattice_dedup, license_scan, mixing, pii, quality_votes,
-                          sentencepiece_codec, simhash_dedup, suffix_dedup)
+from tidemark.llm import (html_text, importance_resampling, language_id, lattice_dedup, license_scan, mixing, pii,
+                          quality_classifier, quality_votes, sentencepiece_codec, simhash_dedup, suffix_dedup)
 from tidemark.session import Tables
 
 
@@ -87,3 +87,18 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, as learned from labelled ones that are not held out."""
+    tables = Tables(spark, tables_dir)
+    weights = quality_classifier.learn(tables("documents"), tables("labels"), ~held_out())
+    return quality_classifier.score(tables("documents"), weights) \
+        .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weight of every document for the benchmark's texts, and the 5 percent that are drawn by it."""
+    tables = Tables(spark, tables_dir)
+    return importance_resampling.resample(tables("documents"), tables("benchmark")) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
