@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.functions.columns import utc_date
@@ -74,6 +75,18 @@ def bronze_csv_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None
     return job.table()
 
 
+# Columns of the subscription feed, as its first files have them.
+SUBSCRIPTION_SCHEMA = ("Op STRING, change_seq STRING, subscription_id BIGINT, customer_id BIGINT, plan STRING, "
+                       "monthly_fee DECIMAL(12,2), updated_at TIMESTAMP")
+
+
+def subscription_landing(spark: SparkSession, folder: str, work_dir: str, file_column: str | None = None) -> ChangeFileLanding:
+    """The stream that lands subscription changes, JSON files whose fields drift, in ``folder``."""
+    source = SourceConfig(path=folder, format="json", schema=T.StructType.fromDDL(SUBSCRIPTION_SCHEMA), file_column=file_column)
+    rules = quality.merge_rule_sets(quality.CDC_OPERATION_RULES, quality.BRONZE_SCHEMA_RULES)
+    return ChangeFileLanding(spark, source, work_dir, rules)
+
+
 # ---- current state across runs -------------------------------------------------------------------
 
 def customer_current_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

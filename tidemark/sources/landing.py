@@ -54,7 +54,7 @@ def raw_id() -> Column:
     return _field("id")
 
 
-def _distinct_keys(entries: Column) -> Column:
+def distinct_keys(entries: Column) -> Column:
     """Number the repeats of a key by their place (``note``, ``note#4``), so that no value is lost.
 
     A file may itself hold a column called ``note#4``; going over the entries again settles that, too.
@@ -87,7 +87,7 @@ def bound_records(records: DataFrame) -> DataFrame:
                      F.array(F.struct(F.lit("_corrupt_record").alias("key"), F.col("raw").alias("value"))))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     all_entries = F.concat(entries, F.coalesce(bad_id, empty), F.coalesce(corrupt, empty))
-    rescued = F.when(F.size(all_entries) > 0, F.to_json(F.map_from_entries(_distinct_keys(_distinct_keys(all_entries)))))
+    rescued = F.when(F.size(all_entries) > 0, F.to_json(F.map_from_entries(distinct_keys(distinct_keys(all_entries)))))
     return data.select(
         id_value.alias("id"), text.alias("text"), rescued.alias("_rescued_data"),
         F.col("file_path").alias("_source_file"), F.col("modified_at").alias("_source_modified_at"),

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.config import CdcSpec, SourceConfig
 from tidemark.operators import quality
 from tidemark.operators.cdc import feed_state, payload_columns, visible_rows
+from tidemark.sources.change_files import grown_schema, read_change_files
 from tidemark.sources.csv_records import csv_records
 from tidemark.sources.landing import bound_records
 from tidemark.sources.schema_store import SchemaStore
@@ -28,6 +29,7 @@ from tidemark.streaming.state_store import StateStore
 log = logging.getLogger(__name__)
 
 METRIC_SCHEMA = "batch_id long, rule string, passed long, failed long"
+MAX_FILES = 10_000  # whose paths a micro-batch lists at once, unless configured
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -60,8 +62,9 @@ class ChangeFileLanding:
 
     ``root`` holds ``schema/`` (the stored file schema), ``checkpoint/``, ``bronze/`` and ``metrics/``.
     The file schema is inferred once (or taken from the source configuration) and stored; later runs
-    read it from the store, so the stream's columns do not change under it. Columns that only later
-    Parquet or JSON files have are kept in ``_rescued_data``, a JSON object of their non-NULL values.
+    read it from the store, so the stream's columns do not change under it. What later files hold beyond
+    it, or in another type, is kept in ``_rescued_data`` (see :mod:`tidemark.sources.change_files`).
+    Once the store is cleared, the next run takes new fields in as columns.
     """
 
     def __init__(self, spark: SparkSession, source: SourceConfig, root: str, rules=None,
@@ -72,43 +75,24 @@ class ChangeFileLanding:
         self.schema_store = SchemaStore(spark, source.schema_location or f"{self.root}/schema")
 
     def file_schema(self) -> T.StructType:
-        def infer():
-            if self.source.schema is not None:
-                return self.source.schema
-            return (self.spark.read.format(self.source.format).options(**self.source.reader_options())
-                    .load(self.source.path).schema)
-        return self.schema_store.get_or_infer(infer)[0]
+        first = self.source.schema is not None and not self.schema_store.versions()
+        return self.schema_store.get_or_infer(
+            lambda: self.source.schema if first else grown_schema(self.spark, self.source))[0]
 
     def _stream(self) -> DataFrame:
         """The paths of new files. Their contents are read by the micro-batch, which can see all their columns."""
         folder, location_options = stream_location(self.spark, self.source.path)
         reader = self.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**location_options)
-        if self.source.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.source.max_files_per_trigger)
-        return reader.load(folder).select("path")
-
-    def _read(self, paths: list[str], stored: T.StructType) -> DataFrame:
-        """Rows of the files in the stored columns, with values of any other column in ``_rescued_data``."""
-        reader = self.spark.read.format(self.source.format).options(**self.source.reader_options())
-        new = []
-        if self.source.format != "csv":
-            known = {name.lower() for name in stored.names}
-            found = reader.option("mergeSchema", "true").load(paths).schema
-            new = [field for field in found.fields if field.name.lower() not in known]
-        df = reader.schema(T.StructType(stored.fields + new)).load(paths)
-        rescued = F.lit(None).cast("string")
-        if new:
-            names = [f"`{field.name.replace('`', '``')}`" for field in new]
-            rescued = F.nullif(F.to_json(F.struct(*names)), F.lit("{}"))
-        drop = [c for c in (self.source.file_column,) if c and c in stored.names]
-        return df.select("*", rescued.alias("_rescued_data")).drop(*drop, *[field.name for field in new])
+        return reader.option("maxFilesPerTrigger", self.source.max_files_per_trigger or MAX_FILES).load(folder).select("path")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         paths = [row.path for row in batch.collect()]
         if not paths:
             return
-        rows = (self._read(paths, self.file_schema()).withColumn("_ingested_at", F.current_timestamp())
-                .withColumn("_source_system", F.lit(self.source_system)))
+        stored = self.file_schema()
+        rows = read_change_files(self.spark, self.source, paths, stored)
+        rows = (rows.drop(*[c for c in (self.source.file_column,) if c in stored.names])
+                .withColumn("_ingested_at", F.current_timestamp()).withColumn("_source_system", F.lit(self.source_system)))
         observed, obs = quality.observed(rows, self.rules, name=f"landing_{batch_id}")
         observed.write.mode("overwrite").parquet(f"{self.root}/bronze/batch={batch_id:09d}")
         counts = quality.observation_rows(obs.get, list(self.rules))
@@ -126,7 +110,7 @@ class ChangeFileLanding:
         self.start().awaitTermination()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/bronze").drop("batch")
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/bronze").drop("batch")
 
     def rule_report(self) -> DataFrame:
         return summed_metrics(self.spark, f"{self.root}/metrics")
