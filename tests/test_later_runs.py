@@ -15,7 +15,7 @@ from tidemark.config import SourceConfig
 from tidemark.functions.columns import parse_int
 from tidemark.operators import maintenance
 from tidemark.operators.privacy import write_extracts
-from tidemark.plans import customers, jobs
+from tidemark.plans import customers, jobs, refresh
 from tidemark.sources.landing import bronze_csv
 from tidemark.streaming.runs import ChangeFileLanding
 
@@ -84,7 +84,7 @@ def test_a_line_break_is_no_part_of_an_integer(spark):
 def test_target_table_after_analyst_sql(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     before = customers.customer_current_apply(spark, tables).count()
-    jobs.sql_over_tables(spark, tables).count()
+    refresh.sql_over_tables(spark, tables).count()
     assert customers.customer_current_apply(spark, tables).count() == before
 
 

@@ -99,7 +99,7 @@ def customer_scd2_history(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Every upsert of each customer as a version valid over ``[valid_from, valid_to)``, stored.
 
     The table is kept by :class:`tidemark.plans.jobs.HistoryJob`: rerunning with the same
-    ``out_dir`` after new events arrive rebuilds only the customers they touch.
+    ``out_dir`` after new events arrive works out again only the versions they reach.
     """
     from tidemark.plans.jobs import HistoryJob
     job = HistoryJob(spark, out_dir or scratch_dir(spark, "customer_history"), CUSTOMER_SPEC, HISTORY_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from tidemark.functions.text import nfkc, normalized_email_key, normalized_phone
 from tidemark.operators import cleanse, matching, privacy
 from tidemark.plans import customers
 from tidemark.session import Tables, scratch_dir
+from tidemark.sources.sinks import overwrite
+
+log = logging.getLogger(__name__)
 
 SILVER_COLUMNS = ["customer_id", "company_id", "name", "email", "phone", "status", "balance", "tags",
                   "created_at", "updated_at"]
@@ -78,16 +83,21 @@ def column_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.mask_columns(customers.current_customers(spark, tables_dir), policy)
 
 
-def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver customers: export plus changes, placeholders nulled, contacts normalized, masked."""
+def cleansed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live customers from export plus changes, with placeholders nulled and contacts normalized."""
     live = customers.current_customers_with_export(spark, tables_dir)
     cleaned = cleanse.clean_nulls(live, ["name", "email", "phone", "status"])
     cleaned = (cleaned.withColumn("email", F.lower(nfkc("email")))
                .withColumn("phone", nfkc("phone"))
                .withColumn("status", F.coalesce(F.lower(strip_chars("status")), F.lit("unknown")))
                .withColumn("tags", F.coalesce("tags", cleanse.empty_list())))
+    return cleaned.select(*SILVER_COLUMNS)
+
+
+def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers: cleansed, then masked by policy."""
     policy = privacy.mask_policy(Tables(spark, tables_dir)("mask_rules"), "customer")
-    return privacy.mask_columns(cleaned.select(*SILVER_COLUMNS), policy)
+    return privacy.mask_columns(cleansed_customers(spark, tables_dir), policy)
 
 
 def silver_customer_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,6 +117,21 @@ def recipient_extract(spark: SparkSession, tables_dir: str, out_dir: str | None
     return back.select("recipient", *SILVER_COLUMNS)
 
 
+def data_exposure_test(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every principal and silver column, how many customers' values it sees in clear and how many masked.
+
+    The report is stored; the test as a whole passes, and says so in the log, only if no row fails.
+    """
+    t = Tables(spark, tables_dir)
+    policy = privacy.mask_policy(t("mask_rules"), "customer")
+    report = privacy.exposure(cleansed_customers(spark, tables_dir), t("access_grants"), policy)
+    stored = overwrite(report, out_dir or scratch_dir(spark, "data_exposure"))
+    failed = stored.where("result = 'FAIL'").count()
+    log.log(logging.WARNING if failed else logging.INFO, "data exposure test %s: %d columns of principals in clear",
+            "failed" if failed else "passed", failed)
+    return stored
+
+
 # ---- curated rollups -----------------------------------------------------------------------------
 
 def address_current_primary(spark: SparkSession, tables_dir: str) -> DataFrame:

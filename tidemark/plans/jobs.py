@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 
 from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.functions.columns import utc_date
-from tidemark.operators import history, maintenance, quality
+from tidemark.operators import maintenance, quality
 from tidemark.operators.cdc import (LIVE, apply_changes, event_rows_as_state, feed_state, mark_events,
                                     merge_states, payload_columns, snapshot_state, visible_rows, with_visible)
+from tidemark.operators.stored_history import StoredHistory
 from tidemark.plans import customers
 from tidemark.plans.quality import enabled_specs
 from tidemark.session import Tables, ensure_checkpoint_dir, scratch_dir
@@ -190,41 +191,24 @@ def customer_full_load_and_cdc(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 class HistoryJob:
-    """Keep a type-2 history table up to date across runs.
+    """Keep a type-2 history table up to date across runs over a growing feed.
 
-    The first run builds every version. A later run finds the keys touched by events that have landed
-    since, whatever their commit time, and rebuilds only those keys' versions from all of their
-    events: their open versions are closed and new ones appended, and a late event in the middle of
-    a key's history corrects the versions after it. Untouched keys keep their stored versions. Each
-    run writes a new version of the table, then notes what had landed.
+    A ledger tells which landed files are new; only their events go into the stored history, which
+    works out again the versions they reach. What had landed is noted after the history is stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: CdcSpec, columns: list[str], arrival: str = "commit_ts"):
-        self.spark, self.root, self.spec, self.columns, self.arrival = spark, root.rstrip("/"), spec, columns, arrival
-        self.landed = maintenance.ArrivalLedger(spark, f"{self.root}/landed", arrival)
-
-    def _versions(self, feed: DataFrame) -> DataFrame:
-        cols = [*self.spec.keys, *([self.spec.tiebreak] if self.spec.tiebreak else []), *self.columns,
-                "valid_from", "valid_to", "is_current"]
-        return history.scd2_history(feed, self.spec, self.columns).select(*cols)
+        self.spark = spark
+        self.stored = StoredHistory(spark, f"{root.rstrip('/')}/history", spec, columns)
+        self.landed = maintenance.ArrivalLedger(spark, f"{root.rstrip('/')}/landed", arrival)
 
     def run(self, feed: DataFrame) -> DataFrame:
-        tables = list_dirs(self.spark, f"{self.root}/history")
         ensure_checkpoint_dir(self.spark)
         new, units = self.landed.unseen(feed)
-        if not tables:
-            out = self._versions(feed)
-        else:
-            keys = list(self.spec.keys)
-            touched = new.select(*keys).dropna().distinct()
-            stored = self.spark.read.parquet(f"{self.root}/history/{tables[-1]}")
-            out = (stored.join(touched, keys, "left_anti")
-                   .unionByName(self._versions(feed.join(touched, keys, "left_semi"))))
-        nxt = 0 if not tables else int(tables[-1].split("=")[1]) + 1
-        path = f"{self.root}/history/v={nxt:06d}"
-        out.write.mode("overwrite").parquet(path)
+        self.stored.run(new)
         self.landed.store(units)
-        return self.spark.read.parquet(path)
+        history = self.stored.history()
+        return self.stored.of(feed.limit(0)) if history is None else history
 
 
 # ---- incremental loads, retention, config-driven runs --------------------------------------------
@@ -322,33 +306,7 @@ def _run_spec(spark: SparkSession, tables: Tables, row, target: str) -> tuple[in
     return rows_in, HistoryJob(spark, target, spec, cols).run(df).count()
 
 
-# ---- ad-hoc SQL and schema store --------------------------------------------------------------------
-
-# An analyst's question over the stored tables: live customers and change volume per company.
-ANALYST_SQL = """
-SELECT c.company_id, count(*) AS live_customers,
-       sum(coalesce(e.events, 0)) AS change_events
-FROM bronze_aurora_customers_current c
-LEFT JOIN (SELECT customer_id, count(*) AS events FROM bronze_aurora_customers_cdc_source GROUP BY customer_id) e
-  ON c.customer_id = e.customer_id
-GROUP BY c.company_id
-"""
-
-
-def sql_over_tables(spark: SparkSession, tables_dir: str, query: str = ANALYST_SQL) -> DataFrame:
-    """Register the bronze and current-state tables by name and run analyst SQL over them."""
-    t = Tables(spark, tables_dir)
-    views = {
-        "bronze_aurora_customers_full_load": export_bronze(t("customer_full_load")),
-        "bronze_aurora_customers_cdc_source": t("customer_cdc").drop("file_name"),
-        "bronze_aurora_customers_current": customers.current_customers(spark, tables_dir),
-        "bronze_address_cdc_source": t("address_cdc").drop("file_name"),
-        "bronze_address_current": customers.current_addresses(spark, tables_dir),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
-
+# ---- schema store ----------------------------------------------------------------------------------
 
 def schema_store_reset(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the stored stream schemas across a run, a rerun and a rerun after clearing the store.

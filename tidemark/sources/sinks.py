@@ -18,6 +18,18 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: T.StructTyp
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema, description=comment)
 
 
+def register_table(spark: SparkSession, name: str, path: str, comment: str) -> None:
+    """Give the Parquet table stored at ``path`` a name in the catalog, taking it from an older one.
+
+    Only the older registration is dropped; its files stay.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    quoted = [text.replace("\\", "\\\\").replace("'", "\\'") for text in (comment, path)]
+    spark.sql(f"CREATE TABLE {name} USING parquet COMMENT '{quoted[0]}' LOCATION '{quoted[1]}'")
+    if any("=" in folder for folder in subfolders(spark, path)):
+        spark.catalog.recoverPartitions(name)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` over ``path`` and return the stored table read back."""
     writer = df.write.mode("overwrite")
