@@ -12,6 +12,7 @@ from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.operators import maintenance, quality
 from tidemark.operators.cdc import apply_changes, payload_columns
 from tidemark.plans import customers, jobs
+from tidemark.sources.keyed_store import BUCKETS
 from tidemark.streaming.runs import ChangeFileLanding, CsvLanding, CurrentStateStream
 from tests.oracle import spark_rows
 
@@ -20,7 +21,7 @@ def _stage_change_files(feed, dest):
     feed.repartition("file_name").write.mode("overwrite").partitionBy("file_name").parquet(dest)
 
 
-def test_stream_with_restart_and_compaction_equals_batch(spark, data_dir):
+def test_stream_with_restart_equals_batch(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     feed = customers.customer_feed(spark, tables)
     root = tempfile.mkdtemp(prefix="stream-")
@@ -31,11 +32,10 @@ def test_stream_with_restart_and_compaction_equals_batch(spark, data_dir):
     q = job.start(files, trigger={"processingTime": "0 seconds"})
     q.processAllAvailable()
     q.stop()
-    parts_before = len(job.store.part_ids())
-    job.compact()
+    batches = len(job.store.units())
     # restart from the checkpoint: nothing is replayed twice, nothing is lost
     job.start(files).awaitTermination()
-    assert parts_before > 1
+    assert batches > 1 and len(job.store.state().inputFiles()) <= BUCKETS  # a read does not grow with the batches
     expected = apply_changes(feed, CUSTOMER_SPEC).select(*customers.CUSTOMER_COLUMNS)
     assert spark_rows(job.current().select(*customers.CUSTOMER_COLUMNS)) == spark_rows(expected)
 
@@ -85,8 +85,19 @@ def test_daily_merge_with_late_events_and_reruns(spark):
     for day in (dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3), dt.date(2026, 1, 2)):
         job.run_day(feed, day, payload)
     expected = apply_changes(feed.drop("commit_ts"), SPEC)
-    assert spark_rows(job.current().select(*expected.columns)) == spark_rows(expected)
-    assert {r.customer_id: r.email for r in job.current().collect()} == {1: "a@x.io", 3: "c@x.io"}
+    assert spark_rows(job.current(payload).select(*expected.columns)) == spark_rows(expected)
+    assert {r.customer_id: r.email for r in job.current(payload).collect()} == {1: "a@x.io", 3: "c@x.io"}
+
+
+def test_a_file_that_lands_late_for_a_merged_day(spark):
+    d = dt.datetime
+    first = _feed(spark, [(1, "I", "01", "a@x.io", d(2026, 1, 1, 1), d(2026, 1, 1, 2)), (2, "I", "02", None, d(2026, 1, 2, 1), d(2026, 1, 2, 2))])
+    late = first.unionByName(_feed(spark, [(3, "I", "03", "c@x.io", d(2026, 1, 1, 3), d(2026, 1, 1, 4))]))
+    job = jobs.DailyMerge(spark, tempfile.mkdtemp(prefix="daily-"), SPEC)
+    for feed, day in ((first, 1), (first, 2), (late, 1)):
+        job.run_day(feed, dt.date(2026, 1, day), ["email", "updated_at"])
+    assert job.merged_days() == ["2026-01-01", "2026-01-02"]
+    assert sorted(r.customer_id for r in job.current(["email", "updated_at"]).collect()) == [1, 2, 3]
 
 
 def test_full_load_then_only_new_changes(spark):

@@ -149,9 +149,6 @@ def merge_states(states: DataFrame, spec: CdcSpec) -> DataFrame:
     return states.groupBy(*spec.keys).agg(*merged)
 
 
-LIVE = "__live"
-
-
 def _visible_columns(spec: CdcSpec, payload: Sequence[str]) -> list[Column]:
     deleted = F.col(DEL)
     cols = []
@@ -176,11 +173,6 @@ def visible_rows(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> Dat
     return state.where(_is_live()).select(*[F.col(k) for k in spec.keys], *_visible_columns(spec, payload))
 
 
-def with_visible(state: DataFrame, spec: CdcSpec, payload: Sequence[str]) -> DataFrame:
-    """Every key of a state with its visible columns and ``__live``, state columns kept beside them."""
-    return state.select(*state.columns, *_visible_columns(spec, payload), _is_live().alias(LIVE))
-
-
 def apply_changes(events: DataFrame, spec: CdcSpec, snapshot: DataFrame | None = None) -> DataFrame:
     """Current state of a change feed, optionally bootstrapped from a full snapshot.
 

@@ -12,13 +12,14 @@ from pyspark.sql import types as T
 from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.functions.columns import utc_date
 from tidemark.operators import maintenance, quality
-from tidemark.operators.cdc import (LIVE, apply_changes, event_rows_as_state, feed_state, mark_events,
-                                    merge_states, payload_columns, snapshot_state, visible_rows, with_visible)
+from tidemark.operators.cdc import (event_rows_as_state, feed_state, mark_events, payload_columns, snapshot_state,
+                                    visible_rows)
 from tidemark.operators.stored_history import StoredHistory
 from tidemark.plans import customers
 from tidemark.plans.quality import enabled_specs
 from tidemark.session import Tables, ensure_checkpoint_dir, scratch_dir
 from tidemark.sources.bronze import export_bronze
+from tidemark.sources.keyed_store import BUCKETS
 from tidemark.sources.sinks import list_dirs, path_exists, stream_location
 from tidemark.streaming.runs import ChangeFileLanding, CsvLanding, CurrentStateStream
 from tidemark.streaming.state_store import StateStore
@@ -104,55 +105,38 @@ def customer_current_stream(spark: SparkSession, tables_dir: str, work_dir: str
 class DailyMerge:
     """Merge one commit day of changes at a time into a stored current-state table.
 
-    Each run writes one version ``<root>/versions/day=<d>``: the visible columns of every key with
-    ``__live`` marking live ones, and beside them the merged per-key state. The state keeps what
-    late events need — per-column order values and the latest delete — so a late event changes only
-    the columns no newer upsert supplied. A run reads the newest version before its day and merges
-    the day's events into it, so rerunning a day rewrites the same version and changes nothing. The
-    version folders are the record of merged days.
+    The state keeps what late events need (per-column order values and the latest delete), so days may
+    come in any order. Running a day again adds files that have landed for it since and changes nothing
+    otherwise. A day writes only the buckets of the customers it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: CdcSpec = CUSTOMER_SPEC):
-        self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
-        self.versions_path = f"{self.root}/versions"
+    def __init__(self, spark: SparkSession, root: str, spec: CdcSpec = CUSTOMER_SPEC, buckets: int = BUCKETS):
+        self.spec = spec
+        self.store = StateStore(spark, f"{root.rstrip('/')}/state", spec, buckets)
 
     def merged_days(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in list_dirs(self.spark, self.versions_path)]
-
-    def run_day(self, feed: DataFrame, day: dt.date, payload: list[str],
-                merged: list[str] | None = None) -> str:
-        """Merge ``day``'s events; ``merged`` may pass the already merged days to skip a listing."""
-        label = day.isoformat()
-        days = self.merged_days() if merged is None else merged
-        earlier = [d for d in days if d < label]
+        return sorted(self.store.units())
+
+    def run_day(self, feed: DataFrame, day: dt.date, payload: list[str]) -> None:
+        """Merge the events committed on ``day`` (UTC)."""
         start = dt.datetime(day.year, day.month, day.day, tzinfo=UTC)
         rows = feed.where((F.col("commit_ts") >= F.lit(start)) & (F.col("commit_ts") < F.lit(start + dt.timedelta(days=1))))
-        if earlier:
-            prev = self.spark.read.parquet(f"{self.versions_path}/day={earlier[-1]}")
-            events = event_rows_as_state(mark_events(rows, self.spec), self.spec, payload)
-            state = merge_states(prev.select(*events.columns).unionByName(events), self.spec)
-        else:
-            state = feed_state(rows, self.spec, payload)
-        with_visible(state, self.spec, payload).write.mode("overwrite").parquet(f"{self.versions_path}/day={label}")
-        return label
+        self.store.merge(event_rows_as_state(mark_events(rows, self.spec), self.spec, payload), day.isoformat())
 
-    def current(self) -> DataFrame:
-        latest = self.spark.read.parquet(f"{self.versions_path}/day={self.merged_days()[-1]}")
-        return latest.where(F.col(LIVE)).select(*[c for c in latest.columns if not c.startswith("__")])
+    def current(self, payload: list[str]) -> DataFrame:
+        return visible_rows(self.store.state(), self.spec, payload)
 
 
 def customer_daily_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge every commit day in date order; the final table equals the one-pass current state."""
-    work_dir = work_dir or scratch_dir(spark, "customer_daily_merge")
     feed = customers.customer_feed(spark, tables_dir)
     payload = [c for c in payload_columns(feed, CUSTOMER_SPEC) if c in customers.CUSTOMER_COLUMNS]
     # The list of commit days is small metadata read on the driver to schedule one run per day.
     days = [r.d for r in feed.select(utc_date("commit_ts").alias("d")).distinct().orderBy("d").collect()]
-    job = DailyMerge(spark, work_dir)
-    merged = job.merged_days()
+    job = DailyMerge(spark, work_dir or scratch_dir(spark, "customer_daily_merge"), buckets=16)
     for day in days:
-        merged.append(job.run_day(feed, day, payload, merged))
-    return job.current().select(*customers.CUSTOMER_COLUMNS)
+        job.run_day(feed, day, payload)
+    return job.current(payload).select(*customers.CUSTOMER_COLUMNS)
 
 
 class FullLoadAndCdc:
@@ -166,14 +150,12 @@ class FullLoadAndCdc:
 
     def run(self, export: DataFrame | None, feed: DataFrame, payload: list[str]) -> DataFrame:
         """Apply new changes (and, on the first run, the export when one is given)."""
-        if export is not None and not self.store.has_part("export"):
-            self.store.write_part(snapshot_state(export.select(*self.spec.keys, *payload), self.spec, payload),
-                                  "export")
+        if export is not None and "export" not in self.store.units():
+            self.store.merge(snapshot_state(export.select(*self.spec.keys, *payload), self.spec, payload), "export")
         ensure_checkpoint_dir(self.spark)
         new, units = self.landed.unseen(feed)
         if units.head(1):
-            # Named by the ledger's run: a run stopped before the ledger was stored is written over.
-            self.store.write_part(feed_state(new, self.spec, payload), f"run{self.landed.runs():06d}")
+            self.store.merge(feed_state(new, self.spec, payload), f"run {self.landed.runs()}")
             self.mark.store(feed.agg(F.max(self.arrival)).first()[0])
             self.landed.store(units)
         current = visible_rows(self.store.state(), self.spec, payload)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.config import CdcSpec, SourceConfig
 from tidemark.operators import quality
-from tidemark.operators.cdc import feed_state, payload_columns, visible_rows
+from tidemark.operators.cdc import event_rows_as_state, mark_events, visible_rows
 from tidemark.sources.change_files import grown_schema, read_change_files
 from tidemark.sources.csv_records import csv_records
 from tidemark.sources.landing import bound_records
@@ -196,9 +196,8 @@ class CsvLanding:
 class CurrentStateStream:
     """Maintain a current-state table from a change-feed stream.
 
-    Each micro-batch stores the per-key state of its own events as a part of a :class:`StateStore`
-    (overwritten on replay). The current table is the merge of all parts, so batch boundaries,
-    replays, late events and restarts do not change it; :meth:`compact` folds parts together.
+    Each micro-batch is merged into the stored per-key state, of which only the buckets with touched keys
+    are written. Batch boundaries, replays, late events and restarts do not change the result.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: CdcSpec, payload: list[str]):
@@ -206,25 +205,20 @@ class CurrentStateStream:
         self.store = StateStore(spark, f"{self.root}/state", spec)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_part(feed_state(batch, self.spec, self.payload), f"b{batch_id:09d}")
+        events = batch.select(*self.spec.keys, *[c for c in (self.spec.operation, self.spec.tiebreak) if c], *self.payload)
+        self.store.merge(event_rows_as_state(mark_events(events, self.spec), self.spec, self.payload), f"batch {batch_id}")
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         writer = (feed.writeStream.foreachBatch(self._write_batch)
                   .option("checkpointLocation", f"{self.root}/checkpoint"))
         return _trigger(writer, trigger).start()
 
-    def current(self) -> DataFrame:
+    def current(self) -> DataFrame | None:
+        """Live rows; None before the first change."""
         state = self.store.state()
-        return visible_rows(state, self.spec, self.payload)
+        return None if state is None else visible_rows(state, self.spec, self.payload)
 
     def write_current(self, path: str | None = None) -> DataFrame:
         path = path or f"{self.root}/current"
         self.current().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
-
-    def compact(self) -> int | None:
-        return self.store.compact()
-
-
-def stream_payload(df: DataFrame, spec: CdcSpec) -> list[str]:
-    return payload_columns(df, spec)
