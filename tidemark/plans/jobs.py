@@ -133,7 +133,7 @@ def customer_daily_merge(spark: SparkSession, tables_dir: str, work_dir: str | N
     payload = [c for c in payload_columns(feed, CUSTOMER_SPEC) if c in customers.CUSTOMER_COLUMNS]
     # The list of commit days is small metadata read on the driver to schedule one run per day.
     days = [r.d for r in feed.select(utc_date("commit_ts").alias("d")).distinct().orderBy("d").collect()]
-    job = DailyMerge(spark, work_dir or scratch_dir(spark, "customer_daily_merge"), buckets=16)
+    job = DailyMerge(spark, work_dir or scratch_dir(spark, "customer_daily_merge"), buckets=8)
     for day in days:
         job.run_day(feed, day, payload)
     return job.current(payload).select(*customers.CUSTOMER_COLUMNS)
