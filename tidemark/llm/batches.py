@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,9 +28,21 @@ def by_text_bytes(batches: Iterator[pa.RecordBatch], column: int, limit: int = T
             yield batch.slice(start, end - start)
 
 
+def give_memory_back() -> None:
+    """Return freed memory to the system. A worker process serves later tasks and stages, too."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: StructType | str, limit: int = TEXT_BYTES) -> DataFrame:
-    """Apply ``function`` to Arrow batches of ``df`` that hold a bounded amount of text each."""
+              schema: StructType | str, limit: int = TEXT_BYTES, done: Callable[[], None] | None = None) -> DataFrame:
+    """Apply ``function`` to Arrow batches of ``df`` that hold a bounded amount of text each.
+
+    ``done`` is called at the end of a task, to drop what ``function`` has kept for later batches.
+    """
     at = df.columns.index(column)
 
     def run(batches):
@@ -35,7 +50,10 @@ def map_texts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], p
             out = function(piece)
             if out is not None and out.num_rows:
                 yield out
-        pa.default_memory_pool().release_unused()  # the process serves later stages, too
+            del piece, out
+        if done is not None:
+            done()
+        give_memory_back()
 
     return df.mapInArrow(run, schema)
 

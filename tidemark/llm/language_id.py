@@ -92,11 +92,15 @@ class WordField:
         out[[not has_letter(w) for w in words]] = 0
         return out
 
+    def forget(self) -> None:
+        """Drop the words scored so far."""
+        self.known, self.scores = {}, np.empty((0, len(self.languages)))
+        self.lettered = np.empty(0, dtype=bool)
+
     def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language of each text and the share of its words' probability that it holds."""
         if self.scores is None or len(self.known) > CACHED_WORDS:
-            self.known, self.scores = {}, np.empty((0, len(self.languages)))
-            self.lettered = np.empty(0, dtype=bool)
+            self.forget()
         parts = [(t or "").split() for t in texts]
         fresh = list(set().union(*parts).difference(self.known))
         if fresh:
@@ -301,7 +305,8 @@ def identify(docs: DataFrame, model: WordField | None) -> DataFrame:
         return pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                names=["doc_id", "lang_pred", "score"])
 
-    return map_texts(rows, "text", run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return map_texts(rows, "text", run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double",
+                     done=None if model is None else model.forget)
 
 
 def keep_identified(docs: DataFrame, model: WordField | None, least_score: float = 0.4) -> DataFrame:
@@ -312,4 +317,4 @@ def keep_identified(docs: DataFrame, model: WordField | None, least_score: float
         names, scores = _labelled(model, batch.column(at))
         return batch.filter(pa.array((np.array(names) != UNDETERMINED) & (scores >= least_score)))
 
-    return map_texts(docs, "text", run, docs.schema)
+    return map_texts(docs, "text", run, docs.schema, done=None if model is None else model.forget)

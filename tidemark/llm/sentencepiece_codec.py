@@ -18,7 +18,8 @@ from tidemark.llm.batches import map_texts
 
 SPACE = "▁"
 NONE = 1 << 24
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 150_000
+BATCH_BYTES = 1 << 20
 LONG_SEGMENT = 48
 SIDE_BY_SIDE = 8192  # segments whose agendas fit in a processor's cache together
 
@@ -108,9 +109,10 @@ class PieceCodec:
         for c, i in self.symbols.items():
             if len(c) == 1:
                 self.codes[ord(c)] = i
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words encoded so far."""
         self.known: dict[str, int] = {}
         self.pool = np.empty(0, dtype=np.int32)
         self.starts = np.zeros(1, dtype=np.int64)
@@ -118,7 +120,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and the offset of each text."""
         if len(self.known) > CACHED_SEGMENTS:
-            self._forget()
+            self.forget()
         distinct, at, own = segments(texts)
         find, fresh = self.known.get, []
         numbers = [find(s, -1) for s in distinct]
@@ -315,4 +317,5 @@ def encode_and_decode(docs: DataFrame, model: bytes, checked: bool = True) -> Da
                                 pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_texts(rows, "text", run, f"doc_id {kind}, ids array<int>, decoded string")
+    return map_texts(rows, "text", run, f"doc_id {kind}, ids array<int>, decoded string", BATCH_BYTES,
+                     done=lambda: _codec(model, checked).forget())
