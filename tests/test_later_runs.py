@@ -61,6 +61,17 @@ def test_archive_keeps_earlier_rows_of_the_same_day(spark):
     assert sorted(r.customer_id for r in hot.collect()) == [7, 8, 9]
 
 
+def test_repeating_an_archive_run_keeps_what_it_archived(spark):
+    root, as_of = tempfile.mkdtemp(prefix="archive-"), D(2026, 1, 1, 4, tzinfo=dt.timezone.utc)
+    table = _feed(spark, [(i, "I", f"{i:02}", None, D(2026, 1, 1), D(2026, 1, 1, i)) for i in range(10)])
+    hot = spark.createDataFrame([(77, "I", "77", None, D(2026, 1, 1), D(2026, 1, 1, 1))], table.schema)
+    for k in range(3):  # the same table twice, then the new hot table with a row that came late
+        source = table if k < 2 else spark.read.parquet(f"{root}/hot1").drop("tier", "day").unionByName(hot)
+        maintenance.split_expired(source, "commit_ts", dt.timedelta(0), as_of, f"{root}/archive", f"{root}/hot{k}", "day")
+    assert sorted(r.customer_id for r in spark.read.parquet(f"{root}/archive").collect()) == [0, 1, 2, 3, 77]
+    assert sorted(r.customer_id for r in spark.read.parquet(f"{root}/hot2").collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_revoked_recipient_has_no_extract(spark):
     path = tempfile.mkdtemp(prefix="extract-")
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "recipient string, customer_id long")
