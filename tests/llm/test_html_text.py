@@ -23,6 +23,11 @@ def test_article_and_plain_body():
     assert main_text(PAGE % f'<div class="content">{BODY}</div>') == TEXT
 
 
+def test_class_names_that_tell_what_a_page_has():
+    assert main_text(PAGE % f'<article class="post comments-open">{BODY}</article>') == TEXT
+    assert main_text(PAGE % f'<div class="content has-sidebar"><article>{BODY}</article><div class="left-sidebar">Else</div></div>') == TEXT
+
+
 def test_surge_and_dive_leave_out_scattered_links_and_scraps():
     links = "".join(f"<p><a href='{i}'>Section {i}</a></p>" for i in range(9))
     prose = "<p>" + "word " * 40 + "</p>"

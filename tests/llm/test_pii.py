@@ -79,3 +79,8 @@ def test_revealing_terms_far_from_the_address_and_without_it(make_docs):
     assert not [i for i, t in clean.items() if "Quillfeather" in t or "Marlowquist" in t]
     assert clean[200].startswith("(<NAME>) word") and clean[200].endswith(" <NAME>.") and " -- <NAME>, " in clean[300]
     assert all(clean[i] == t for i, t in rows[:100])
+
+
+def test_addresses_with_very_many_zeros():
+    assert personal_data("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data("1" * 5000 + ".1.1.1") == []

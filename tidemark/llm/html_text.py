@@ -33,6 +33,8 @@ SIDE_WORDS = frozenset("ad ads adv advert advertisement adverts banner breadcrum
                        "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
                        "pager pagination popup promo recommended related replies respond search share sidebar signup "
                        "social sponsor sponsored subscribe toolbar widget".split())
+# Parts of class names that describe the page around an element.
+STATE_WORDS = frozenset("closed disabled enabled has no open with without".split())
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
@@ -81,15 +83,27 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if name == "body":
             open_.clear()
         left_out, inside = open_[-1][1:] if open_ else (False, False)
-        words = {w for v in ATTRIBUTE.findall(m["rest"]) for w in re.split(r"[^a-z0-9]+", v.lower())}
         left_out = (left_out or name in PAGE_PARTS or name == "header" and not inside
-                    or name not in ("html", "body", "main") and not words.isdisjoint(SIDE_WORDS))
+                    or name not in ("html", "body", "main", "article") and _beside(m["rest"]))
         open_.append((name, left_out, inside or name in ("article", "main")))
     add(page[at:])
     end_line()
     return lines
 
 
+def _beside(attributes: str) -> bool:
+    """Whether a class, id or role names a part beside the article.
+
+    Names such as ``has-sidebar`` or ``comments-open`` tell what a page has, not what the element is.
+    """
+    for value in ATTRIBUTE.findall(attributes):
+        for label in value.lower().split():
+            words = set(re.split(r"[^a-z0-9]+", label))
+            if words & SIDE_WORDS and not words & STATE_WORDS:
+                return True
+    return False
+
+
 def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> str:
     """The article of a page: its lines from the first surge of text to the last dive.
 

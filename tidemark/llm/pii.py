@@ -50,7 +50,8 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
             spans.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]  # Python reads no number of thousands of digits
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             spans.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
