@@ -17,6 +17,7 @@ LENGTH = 100
 GRAM = 24
 REACH = LENGTH - GRAM  # how far before an anchor a passage that holds it can start
 BLOCK_CONTEXTS = 8192
+LINE = 128
 LAST = (1 << 63) - 1
 
 _BASE = 0x9E3779B97F4A7C15
@@ -227,32 +228,51 @@ def surroundings(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place int, content binary")
 
 
-def repeated_passages(contents: list[bytes], doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> list[tuple[int, int, int]]:
-    """Parts ``(content, from, to)`` covered by runs of ``LENGTH`` bytes that stand earlier in another content.
+def _stretches(contents: list[bytes], *own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join contents that overlap in their text: the first content of each stretch, its place, and all symbols.
+
+    ``own`` are document, text and place of each content. Symbols are bytes plus one; a zero ends each stretch,
+    and zeros fill the last line. Bytes that several contents hold are laid out, and sorted, only once.
+    """
+    doc, key, start = own
+    end = start + np.fromiter(map(len, contents), dtype=np.int64, count=len(contents))
+    by = np.lexsort((end, start, key, doc))
+    doc, key, start, end = doc[by], key[by], start[by], end[by]
+    before = np.append(0, end[:-1])
+    new = np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])) | (start > before)
+    known = np.where(new, 0, before - start)
+    raw = np.frombuffer(b"".join([contents[k][n:] for k, n in zip(by.tolist(), known.tolist())]), dtype=np.uint8)
+    heads = np.flatnonzero(new)
+    sizes = np.add.reduceat(end - start - known, heads)
+    text = np.zeros(-(-(len(raw) + len(heads)) // LINE) * LINE, dtype=np.int16)
+    text[np.arange(len(raw)) + np.repeat(np.arange(len(heads)), sizes)] = raw.astype(np.int16) + 1
+    return by[heads], np.append(0, np.cumsum(sizes + 1)[:-1]), text
+
+
+def repeated_passages(contents: list[bytes], doc: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(doc, key, start, end)`` of what runs of ``LENGTH`` bytes cover that stand earlier in the contents, too.
 
     The contents make up one text with a suffix array; suffixes between which the common prefix never
     falls under ``LENGTH`` begin with the same run, and all but the earliest of them repeat it.
     """
-    width = max(max(map(len, contents)), LENGTH) + 1
-    text = np.zeros((len(contents), width), dtype=np.int16)
-    sizes = np.array([len(c) for c in contents])
-    text[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(contents), dtype=np.uint8).astype(np.int16) + 1
-    flat = text.ravel()
-    order, rank = suffix_array(flat)
-    group = np.cumsum(common_prefixes(flat, order, rank, width, LENGTH) < LENGTH)
-    line, offset = np.divmod(order, width)
-    whole = np.flatnonzero(offset + LENGTH <= sizes[line])
-    line, offset, group = line[whole], offset[whole], group[whole]
-    at = start[line] + offset
-    by = np.lexsort((at, key[line], doc[line], group))
-    line, offset, group, at = line[by], offset[by], group[by], at[by]
-    again = _repeats(np.append(True, group[1:] != group[:-1]), doc[line], key[line], at)
-    hit = np.zeros((len(contents), width + 1), dtype=np.int8)
-    hit[line[again], offset[again]] = 1
-    change = np.diff(hit, axis=1, prepend=0)
-    lines, begins = np.nonzero(change == 1)
-    ends = np.nonzero(change == -1)[1]
-    return list(zip(lines.tolist(), begins.tolist(), (ends - 1 + LENGTH).tolist()))
+    head, begin, text = _stretches(contents, doc, key, start)
+    order, rank = suffix_array(text)
+    group = np.cumsum(common_prefixes(text, order, rank, LINE, LENGTH) < LENGTH)
+    ends = np.flatnonzero(text == 0)
+    whole = ends[np.searchsorted(ends, order)] - order >= LENGTH
+    slot, group = order[whole], group[whole]
+    line = np.searchsorted(begin, slot, side="right") - 1
+    at = start[head[line]] + slot - begin[line]
+    by = np.lexsort((at, key[head[line]], doc[head[line]], group))
+    slot, line, group, at = slot[by], line[by], group[by], at[by]
+    again = _repeats(np.append(True, group[1:] != group[:-1]), doc[head[line]], key[head[line]], at)
+    hit = np.zeros(len(text) + 1, dtype=np.int8)
+    hit[slot[again]] = 1
+    change = np.diff(hit, prepend=0)
+    first, behind = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    line = np.searchsorted(begin, first, side="right") - 1
+    from_ = start[head[line]] + first - begin[line]
+    return doc[head[line]], key[head[line]], from_, from_ + behind - first - 1 + LENGTH
 
 
 def _alike(anchor: np.ndarray, place: np.ndarray, contents: list[bytes]) -> np.ndarray:
@@ -283,12 +303,10 @@ def compare(contexts: DataFrame, marks: DataFrame) -> DataFrame:
             if len(lines) < 2:
                 continue
             doc, key, place = (table[c].to_numpy()[lines] for c in ("doc", "text_key", "place"))
-            start = np.maximum(place - REACH, 0)
-            found = repeated_passages([contents[k] for k in lines], doc, key, start)
-            if found:
-                line, begin, end = np.array(found).T
-                yield pa.record_batch([pa.array(doc[line]), pa.array(key[line]), pa.array((start[line] + begin).astype(np.int32)),
-                                       pa.array((start[line] + end).astype(np.int32))], names=["doc", "text_key", "start", "end"])
+            doc, key, start, end = repeated_passages([contents[k] for k in lines], doc, key, np.maximum(place.astype(np.int64) - REACH, 0))
+            if len(doc):
+                yield pa.record_batch([pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                                      names=["doc", "text_key", "start", "end"])
 
     return bucket_blocks(contexts, ["anchor"], "text_key", marks.where("NOT covered")) \
         .mapInArrow(run, "doc long, text_key long, start int, end int")
