@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import buckets
-from tidemark.llm.lattice_dedup import near_duplicate_vectors, nearest_e8, shortest_e8
+from tidemark.llm.lattice_dedup import cells, near_duplicate_vectors, nearest_e8, shortest_e8
 
 
 def test_decoder_finds_the_nearest_point():
@@ -20,6 +20,18 @@ def test_decoder_finds_the_nearest_point():
     assert (own <= others + 1e-9).all() and own.max() <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("size", [16, 64, 768])
+def test_close_vectors_meet_and_others_do_not_at_any_size(size):
+    rng = np.random.default_rng(5)
+    a, other = rng.normal(size=(2, 1500, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (a * other).sum(axis=1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    met = lambda b: (cells(a)[:, :, :, None] == cells(b)[:, :, None, :]).any(axis=(1, 2, 3)).mean()
+    assert met(0.9 * a + np.sqrt(1 - 0.81) * other) > 0.95
+    assert met(other) < 0.05
+
+
 def expected(rows):
     unit = {}
     for k, (_, v) in enumerate(rows):

@@ -17,7 +17,7 @@ from tidemark.session import ensure_checkpoint_dir
 
 LEAST_COSINE = 0.9
 TABLES = 12
-CELL = 0.28
+CELL = 2.24
 SEED = 11
 
 
@@ -49,7 +49,7 @@ def shortest_e8() -> np.ndarray:
 @lru_cache(maxsize=8)
 def _projections(size: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng([SEED, size])
-    axes = rng.normal(size=(tables, 2, size, 8)) / np.sqrt(size)
+    axes = rng.normal(size=(tables, 2, size, 8))
     return axes, rng.random((tables, 2, 8))
 
 
@@ -58,7 +58,8 @@ def cells(unit: np.ndarray, tables: int = TABLES, cell: float = CELL) -> np.ndar
 
     In each table two random projections to eight dimensions are decoded to lattice points, which
     together name the home cell. The other two buckets replace one of the points by its neighbour
-    nearest to the vector, so that vectors on both sides of a cell's border meet.
+    nearest to the vector, so that vectors on both sides of a cell's border meet. How far apart two
+    vectors are projected depends on their cosine alone, so one cell size serves vectors of any size.
     """
     axes, shifts = _projections(unit.shape[1], tables)
     salt = np.random.default_rng(SEED).integers(1, 1 << 62, size=(2, 8), dtype=np.int64) | 1
