@@ -69,6 +69,14 @@ def test_held_out_accuracy_and_code_switching(make_docs, rows):
     assert names == ["aa", "cc"] and 0.65 < scores[0] < 0.85 and scores[1] > 0.95
 
 
+def test_text_without_spaces_is_seen_whole(rows):
+    model = fit([t for _, t, _ in rows], [lang for *_, lang in rows])
+    rng = random.Random(3)
+    joined = lambda lang, words: text(rng, lang, words).replace(" ", "")
+    names, scores = model.label([joined("aa", 5) + joined("bb", 200) + joined("aa", 5), joined("cc", 100)])
+    assert names == ["bb", "cc"] and scores.min() > 0.7
+
+
 def test_odd_rows(make_docs, rows):
     odd = [(900, None), (901, ""), (902, " 12 % "), (903, "the " * 200_000), (904, "x" * 100_000), (904, "x" * 100_000), (None, "sch")]
     docs = make_docs(odd)

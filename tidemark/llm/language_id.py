@@ -19,6 +19,7 @@ BUCKETS = 1 << 16
 LEXICON_SHARE = 0.8
 CACHED_WORDS = 150_000
 BLOCK = 128
+LONG_WORD = 24
 UNDETERMINED = "und"
 
 
@@ -32,10 +33,9 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of each word as a ``words x features`` table, and which of them apply.
 
     Features are prefixes and suffixes of one to three characters, all runs of one to three
-    characters, and the word itself; letter case is folded. Words longer than 24 characters are seen
-    by their first and last 12.
+    characters, and the word itself; letter case is folded.
     """
-    low = [w.lower() if len(w) <= 24 else w.lower()[:12] + w.lower()[-12:] for w in words]
+    low = [w.lower() for w in words]
     wide = max(map(len, low)) + 4
     lengths = np.array([len(w) for w in low])
     chars = np.array([f"\x02{w}\x03" for w in low], dtype=f"U{wide}").view(np.uint32).reshape(len(low), wide)
@@ -62,6 +62,11 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack(columns), np.hstack(used)
 
 
+def pieces(words: list[str]) -> list[str]:
+    """The words, long ones cut into successive pieces, so that text without spaces is seen whole."""
+    return [w[k:k + LONG_WORD] for w in words for k in range(0, len(w), LONG_WORD)]
+
+
 def has_letter(word: str) -> bool:
     return word.isalpha() or any(map(str.isalpha, word))
 
@@ -102,7 +107,11 @@ class WordField:
         if self.scores is None or len(self.known) > CACHED_WORDS:
             self.forget()
         parts = [(t or "").split() for t in texts]
-        fresh = list(set().union(*parts).difference(self.known))
+        fresh = set().union(*parts).difference(self.known)
+        if any(len(w) > LONG_WORD for w in fresh):
+            parts = [pieces(p) for p in parts]
+            fresh = set().union(*parts).difference(self.known)
+        fresh = list(fresh)
         if fresh:
             start = len(self.known)
             self.known.update(zip(fresh, range(start, start + len(fresh))))
@@ -194,7 +203,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7) ->
     code = {name: k for k, name in enumerate(languages)}
     runs: list[tuple[int, list[str]]] = []
     for text, label in zip(texts, labels):
-        words = [w for w in text.split() if has_letter(w)]
+        words = [w for w in pieces(text.split()) if has_letter(w)]
         at = 0
         while at < len(words):
             size = int(rng.integers(RUN_WORDS // 4, RUN_WORDS + 1))
