@@ -28,6 +28,11 @@ def test_class_names_that_tell_what_a_page_has():
     assert main_text(PAGE % f'<div class="content has-sidebar"><article>{BODY}</article><div class="left-sidebar">Else</div></div>') == TEXT
 
 
+def test_adverts_and_comments_within_the_article():
+    extra = '<p class="ad">Buy<br>now</p><ol class="commentlist"><li>So true</li></ol><p class="lead">Go on.</p>'
+    assert main_text(PAGE % f"<article>{BODY}{extra}</article>") == TEXT + "\nGo on."
+
+
 def test_surge_and_dive_leave_out_scattered_links_and_scraps():
     links = "".join(f"<p><a href='{i}'>Section {i}</a></p>" for i in range(9))
     prose = "<p>" + "word " * 40 + "</p>"

@@ -29,7 +29,7 @@ CONTAINERS = frozenset("html head body main article section div nav header foote
                        "fieldset dialog menu details center".split())
 PAGE_PARTS = frozenset("head nav footer aside form dialog menu".split())
 # Words of class, id and role names that mark a part as no part of the article.
-SIDE_WORDS = frozenset("ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
+SIDE_WORDS = frozenset("ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments consent "
                        "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
                        "pager pagination popup promo recommended related replies respond search share sidebar signup "
                        "social sponsor sponsored subscribe toolbar widget".split())
@@ -45,7 +45,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    plain, at, link = 0, 0, False
+    plain, at, link, aside = 0, 0, False, False
     open_: list[tuple[str, bool, bool]] = []  # element, left out, in an article
 
     def end_line() -> None:
@@ -58,7 +58,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 
     def add(text: str) -> None:
         nonlocal plain
-        if text and not (open_ and open_[-1][1]):
+        if text and not aside and not (open_ and open_[-1][1]):
             parts.append(text)
             if not link:
                 plain += len(text.strip())
@@ -72,8 +72,11 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                 link = not m["close"]
             continue
         end_line()
-        if name not in CONTAINERS:
+        if name not in CONTAINERS:  # a paragraph or the like, which the next one ends
+            if name not in ("br", "wbr", "hr"):
+                aside = not m["close"] and _beside(m["rest"])
             continue
+        aside = False
         if m["close"]:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k][0] == name:
