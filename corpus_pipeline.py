@@ -22,12 +22,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that share that id come from one document and stay together; rows without an id have none to
-    be picked by and stay.
+    Rows are told apart by id and text, so that different texts under one id are judged each by its own;
+    rows that agree in both are one document and stay together. Rows without an id come last in a group.
     """
-    groups = simhash_dedup.near_duplicates(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    groups = simhash_dedup.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return docs.join(gone, row == F.col("__row"), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

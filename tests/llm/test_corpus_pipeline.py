@@ -29,3 +29,15 @@ def test_stages_keep_columns_and_take_effect(spark, make_docs, tmp_path):
             assert texts[202].endswith(" <EMAIL>") and texts[5] == rows[5][1]
     assert sizes[:3] == [71, 61, 61] and sizes[3] == sizes[4] > 0
     assert docs.where("size(ids) < 2").count() == 0
+
+
+def test_copies_go_by_id_and_text(spark, make_docs):
+    rng = random.Random(5)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
+    docs = make_docs([(1, one), (2, one), (2, two), (None, one), (None, three), (None, three), (3, None), (3, None)])
+    got = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    names = {one: "one", two: "two", three: "three", None: None}
+    assert sorted(((r.doc_id, names[r.text]) for r in got.collect()), key=str) == \
+        sorted([(1, "one"), (2, "two"), (3, None), (3, None), (None, "three"), (None, "three")], key=str)
+    assert corpus_pipeline.one_of_each_group(spark, docs.limit(0), "").count() == 0
