@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.config import CUSTOMER_SPEC, CdcSpec, SourceConfig
 from tidemark.operators import maintenance, quality
-from tidemark.operators.cdc import apply_changes, payload_columns
+from tidemark.operators.cdc import apply_changes, feed_state, payload_columns, visible_rows
 from tidemark.plans import customers, jobs
 from tidemark.sources.keyed_store import BUCKETS
+from tidemark.streaming import state_store
 from tidemark.streaming.runs import ChangeFileLanding, CsvLanding, CurrentStateStream
 from tests.oracle import spark_rows
 
@@ -168,3 +169,27 @@ def test_config_driven_rerun_loads_only_new_rows(spark, data_dir):
     assert again["customer_cdc_raw"].rows_out == 0
     assert again["customer_cdc"].rows_out == first["customer_cdc"].rows_out
     assert again["address_cdc"].rows_out == first["address_cdc"].rows_out
+
+
+def test_a_day_writes_its_own_changes_only(spark):
+    d = dt.datetime
+    rows = [(i, "I", f"{i:03}", f"{i}@x.io", d(2026, 1, 1), d(2026, 1, 1)) for i in range(200)]
+    feed = _feed(spark, rows + [(7, "U", "900", "new@x.io", d(2026, 1, 2), d(2026, 1, 2))])
+    job = jobs.DailyMerge(spark, tempfile.mkdtemp(prefix="daily-"), SPEC)
+    for day in (1, 2):
+        job.run_day(feed, dt.date(2026, 1, day), ["email", "updated_at"])
+    assert spark.read.parquet(f"{job.store.root}/units/000001-2026-01-02").count() == 1
+    assert {r.customer_id: r.email for r in job.current(["email", "updated_at"]).collect()} == {i: f"{i}@x.io" for i in range(200)} | {7: "new@x.io"}
+
+
+def test_state_as_of_any_unit(spark, monkeypatch):
+    monkeypatch.setattr(state_store, "WAITING", 2)
+    d, root = dt.datetime, tempfile.mkdtemp(prefix="units-")
+    for n in range(5):
+        store = state_store.StateStore(spark, root, SPEC)
+        store.merge(feed_state(_feed(spark, [(n % 3, "U", f"{n}", f"{n}@x.io", d(2026, 1, 1 + n), d(2026, 1, 1))]), SPEC, ["email"]), f"batch-{n}")
+    assert store.merged.versions() == [0, 1] and store.units() == {f"batch-{n}" for n in range(5)}
+    want = [{0: "0"}, {0: "0", 1: "1"}, {0: "0", 1: "1", 2: "2"}, {0: "3", 1: "1", 2: "2"}, {0: "3", 1: "4", 2: "2"}]
+    for n, state in enumerate([*want, want[-1]]):
+        got = visible_rows(store.state(n if n < 5 else None), SPEC, ["email"]).collect()
+        assert {r.customer_id: r.email[0] for r in got} == state

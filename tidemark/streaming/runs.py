@@ -196,8 +196,8 @@ class CsvLanding:
 class CurrentStateStream:
     """Maintain a current-state table from a change-feed stream.
 
-    Each micro-batch is merged into the stored per-key state, of which only the buckets with touched keys
-    are written. Batch boundaries, replays, late events and restarts do not change the result.
+    Each micro-batch adds its changes to the stored per-key state, which is merged when it is read and once
+    in a number of batches. Batch boundaries, replays, late events and restarts do not change the result.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: CdcSpec, payload: list[str]):
@@ -206,7 +206,7 @@ class CurrentStateStream:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select(*self.spec.keys, *[c for c in (self.spec.operation, self.spec.tiebreak) if c], *self.payload)
-        self.store.merge(event_rows_as_state(mark_events(events, self.spec), self.spec, self.payload), f"batch {batch_id}")
+        self.store.merge(event_rows_as_state(mark_events(events, self.spec), self.spec, self.payload), f"batch-{batch_id}")
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         writer = (feed.writeStream.foreachBatch(self._write_batch)
