@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import SourceConfig
+from tidemark.functions.records import record_fields
 from tidemark.plans.jobs import SUBSCRIPTION_SCHEMA, subscription_landing
 from tidemark.sources.change_files import json_rows
 from tidemark.streaming.runs import ChangeFileLanding
@@ -123,3 +124,7 @@ def test_cleared_schema_takes_new_fields_in(spark):
     assert (row.currency, row.discount.asDict()) == ("USD", {"code": "D2", "percent": 9})
     assert row.odd == "two" and json.loads(row._rescued_data) == {"Plan": "y"}
     assert job.table().count() == 3 and {r.rule: r.passed for r in job.rule_report().collect()}["valid_operation"] == 3
+
+
+def test_a_line_is_parsed_once(spark):
+    assert str(record_fields("value")).count("parse_json") == 1

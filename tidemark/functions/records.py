@@ -18,7 +18,9 @@ def record_fields(record: Column | str) -> Column:
     """
     text = F.col(record) if isinstance(record, str) else record
     values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).try_cast("map<string,variant>"))
+    # As the argument of a lambda, the parsed text is used twice but parsed once.
+    only = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)).try_cast("map<string,variant>")))
+    return F.get(only, F.lit(0))
 
 
 def json_name(name: Column) -> Column:
@@ -43,7 +45,7 @@ def fits(value: Column, kind: T.DataType) -> Column:
         return (found == "BIGINT") & value.try_cast(kind).isNotNull()
     if isinstance(kind, T.DecimalType):
         # Text of numbers with an exponent is read as a double, all other text keeps its digits.
-        exact = F.to_json(value).rlike(rf"^-?\d{{1,{max(kind.precision - kind.scale, 1)}}}(\.\d{{1,{max(kind.scale, 1)}}})?$")
+        exact = value.try_cast("string").rlike(rf"^-?\d{{1,{max(kind.precision - kind.scale, 1)}}}(\.\d{{1,{max(kind.scale, 1)}}})?$")
         rounded = value.try_cast(kind)
         return F.when(found == "DOUBLE", rounded.cast("double") == value.try_cast("double")) \
             .when((found == "BIGINT") | found.startswith("DECIMAL"), exact & rounded.isNotNull()).otherwise(False)
@@ -62,7 +64,10 @@ def fits(value: Column, kind: T.DataType) -> Column:
 
 def fitted(value: Column, kind: T.DataType) -> Column:
     """The value as ``kind`` if it fits, else NULL."""
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        text = value.try_cast("string")
+        return F.when((F.schema_of_variant(value) == "STRING") & text.rlike(UTC_TIME), text.try_cast(kind))
+    if isinstance(kind, T.DateType):
         return F.when(fits(value, kind), value.try_cast("string").try_cast(kind))
     if isinstance(kind, T.ArrayType):
         return F.when(fits(value, kind), F.transform(value.try_cast("array<variant>"), lambda x: fitted(x, kind.elementType)))

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import SourceConfig
-from tidemark.functions.records import fits, fitted, json_object, record_fields
+from tidemark.functions.records import fitted, json_object, record_fields
 from tidemark.sources.csv_records import csv_records
 from tidemark.sources.landing import distinct_keys
 from tidemark.sources.sinks import is_file
 
 RESCUED = "_rescued_data"
 LINE = "value"
-NO_ENTRIES = "array<struct<name:string,value:string>>"
 
 
 def _entry(name: Column | str, value: Column) -> Column:
@@ -36,10 +35,6 @@ def _quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def _only(condition: Column, entry: Column) -> Column:
-    return F.when(condition, F.array(entry)).otherwise(F.array().cast(NO_ENTRIES))
-
-
 def _below(spark: SparkSession, source: SourceConfig) -> dict[str, str]:
     """Option that makes the folders between the landing folder and a file columns (``region=eu``)."""
     return {} if is_file(spark, source.path) else {"basePath": source.path}
@@ -48,26 +43,31 @@ def _below(spark: SparkSession, source: SourceConfig) -> dict[str, str]:
 def json_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of JSON lines (column ``value``) that are not blank; further columns come from folder names.
 
-    Field names compare exactly. What fits is told by :func:`tidemark.functions.records.fits`: text only
+    Field names compare exactly. What fits is told by :func:`tidemark.functions.records.fitted`: text only
     into text, whole numbers only into integers, and times only if written as in ISO 8601 with ``Z``.
     """
     folders = [c for c in lines.columns if c != LINE]
     own = [f for f in schema.fields if f.name not in folders]
-    rows = lines.where(F.col(LINE).rlike(r"\S")).withColumn("__fields", record_fields(LINE))
 
-    def value(name: str) -> Column:
-        return F.try_element_at("__fields", F.lit(name))
+    def value(name: Column | str) -> Column:
+        return F.try_element_at("__fields", F.lit(name) if isinstance(name, str) else name)
 
-    given = F.map_entries(F.map_filter("__fields", lambda _, v: ~F.is_variant_null(v)))
-    names = F.array(*[F.lit(f.name) for f in own]).cast("array<string>")
-    others = F.transform(F.filter(given, lambda e: ~F.array_contains(names, e["key"])), lambda e: _entry(e["key"], F.to_json(e["value"])))
-    unfit = [_only(value(f.name).isNotNull() & ~F.is_variant_null(value(f.name)) & ~F.coalesce(fits(value(f.name), f.dataType), F.lit(False)),
-                   _entry(f.name, F.to_json(value(f.name)))) for f in own]
-    corrupt = F.array(_entry("_corrupt_record", F.to_json(F.col(LINE).cast("variant"))))
-    entries = F.when(F.col("__fields").isNull(), corrupt).otherwise(F.concat(others, *unfit))
+    rows = lines.where(F.col(LINE).rlike(r"\S")).select(F.col(LINE).alias("__line"), record_fields(LINE).alias("__fields"), *map(_quoted, folders))
     columns = [(_quoted(f.name).try_cast(f.dataType) if f.name in folders else fitted(value(f.name), f.dataType)).alias(f.name)
                for f in schema.fields]
-    return rows.select(*columns, _rescued(entries))
+    typed = rows.select("__line", "__fields", *columns)
+
+    # Most records land whole, with as many values as fields; only the others are searched for fields to rescue.
+    landed = sum((_quoted(f.name).isNotNull().cast("int") for f in own), F.lit(0))
+    names = F.array(*[F.lit(f.name) for f in own]).cast("array<string>")
+    given = F.map_entries(F.map_filter("__fields", lambda _, v: ~F.is_variant_null(v)))
+    others = F.transform(F.filter(given, lambda e: ~F.array_contains(names, e["key"])), lambda e: _entry(e["key"], F.to_json(e["value"])))
+    empty = F.array(*[F.when(_quoted(f.name).isNull(), F.lit(f.name)) for f in own]).cast("array<string>")
+    unfit = F.transform(F.filter(empty, lambda n: value(n).isNotNull() & ~F.is_variant_null(value(n))), lambda n: _entry(n, F.to_json(value(n))))
+    corrupt = F.array(_entry("_corrupt_record", F.to_json(F.col("__line").cast("variant"))))
+    rescued = F.when(F.col("__fields").isNull(), json_object(corrupt)) \
+        .when(F.size("__fields") > landed, _rescued(F.concat(others, unfit)))
+    return typed.select(*[_quoted(f.name) for f in schema.fields], rescued.alias(RESCUED))
 
 
 def typed_rows(df: DataFrame, schema: T.StructType, leave: tuple[str, ...] = ()) -> DataFrame:
