@@ -128,3 +128,18 @@ def test_cleared_schema_takes_new_fields_in(spark):
 
 def test_a_line_is_parsed_once(spark):
     assert str(record_fields("value")).count("parse_json") == 1
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    source = tempfile.mkdtemp(prefix="changes-")
+    spark.range(100).selectExpr("id AS file", "'{}' AS value").coalesce(1).write.mode("append").partitionBy("file").text(source)
+    ChangeFileLanding(spark, SourceConfig(path=source, format="json"), tempfile.mkdtemp(prefix="landed-"))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        assert len(spark.read.text(source).inputFiles()) == 100
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+        assert stages and max(s.numTasks for s in stages) <= 64
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

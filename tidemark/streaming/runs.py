@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.config import CdcSpec, SourceConfig
 from tidemark.operators import quality
 from tidemark.operators.cdc import event_rows_as_state, mark_events, visible_rows
+from tidemark.session import list_in_few_tasks
 from tidemark.sources.change_files import grown_schema, read_change_files
 from tidemark.sources.csv_records import csv_records
 from tidemark.sources.landing import bound_records
@@ -70,6 +71,7 @@ class ChangeFileLanding:
     def __init__(self, spark: SparkSession, source: SourceConfig, root: str, rules=None,
                  source_system: str | None = None):
         self.spark, self.source, self.root = spark, source, root.rstrip("/")
+        list_in_few_tasks(spark)  # landed files often lie in a folder each
         self.rules = quality.cdc_rules() if rules is None else rules
         self.source_system = source_system or source.source_system
         self.schema_store = SchemaStore(spark, source.schema_location or f"{self.root}/schema")
