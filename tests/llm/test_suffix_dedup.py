@@ -69,3 +69,22 @@ def test_many_small_tables(make_docs, monkeypatch):
     text = " ".join(map(str, range(40_000)))
     got = {r.doc_id: len(r.kept) for r in remove_repeats(make_docs([(1, text), (2, "x" + text)])).collect()}
     assert got == {1: len(text), 2: 1}
+
+
+def test_passage_in_very_many_surroundings(make_docs, monkeypatch):
+    monkeypatch.setattr(buckets.bucket_blocks, "__defaults__", (None, 4))
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(130)
+    rows = [(i, letters(60) + passage + letters(60)) for i in range(1, 91)]
+    got = remove_repeats(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == plain(rows)
+
+
+def test_surroundings_are_shuffled_once(make_docs):
+    keyed = suffix_dedup._keyed(make_docs([(1, "a" * 200), (2, "b" * 200)]))
+    marks = keyed.select(F.lit(7).cast("long").alias("anchor"), "doc", "text_key", F.lit(80).alias("place"), F.lit(False).alias("covered"))
+    execution = suffix_dedup.compare(keyed, marks)._jdf.queryExecution()
+    mode = keyed.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = execution.explainString(mode).split("\n\n")
+    assert sum(") Exchange\n" in s and "content#" in s for s in steps) == 1

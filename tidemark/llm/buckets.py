@@ -14,24 +14,26 @@ from tidemark.llm.batches import whole_groups
 BLOCK_ROWS = 1024
 
 
-def bucket_blocks(rows: DataFrame, bucket: list[str], member: str, sizes: DataFrame | None = None,
-                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+def bucket_blocks(rows: DataFrame, bucket: list[str], member: str, fetch: Callable[[DataFrame], DataFrame] | None = None,
+                  block_rows: int = BLOCK_ROWS, *, fold: int = 1) -> DataFrame:
     """Deal the rows of each bucket into blocks such that any two of its rows share one.
 
     A bucket of at most ``block_rows`` rows is one block. A larger one is dealt into parts by the hash
     of ``member``, and each pair of parts makes a block of its own, so that no task holds the whole
     bucket and no pair is left out. Adds ``part`` (0 in small buckets), ``low`` and ``high`` (the
     block's parts) and returns the rows grouped and sorted by block. Buckets of a single row have
-    nothing to compare and are left out. ``sizes`` may stand in for ``rows`` when they are counted.
+    nothing to compare and are left out. ``fetch`` adds large columns to the rows, whose other columns
+    it keeps; it is called once buckets are counted, so that these columns are shuffled only once.
+    Each row of a large bucket is copied once per part. A caller that does not go through all pairs of a
+    block can take parts of ``fold`` times as many rows, and has fewer copies.
     """
-    sizes = (rows if sizes is None else sizes).groupBy(*bucket).agg(F.count("*").alias("__n")).where("__n > 1")
-    parts = F.ceil(F.col("__n") / block_rows).cast("int")
-    dealt = (rows.join(sizes, bucket)
-             .withColumn("__parts", parts)
-             .withColumn("part", F.pmod(F.xxhash64(member), F.col("__parts")).cast("int"))
-             .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)))
+    sizes = rows.groupBy(*bucket).agg(F.count("*").alias("__n")).where("__n > 1")
+    counted = rows.join(sizes.select(*bucket, F.ceil(F.col("__n") / (block_rows * fold)).cast("int").alias("parts")), bucket)
+    dealt = ((counted if fetch is None else fetch(counted))
+             .withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
+             .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "__other")).withColumn("high", F.greatest("part", "__other"))
-             .drop("__n", "__parts", "__other"))
+             .drop("parts", "__other"))
     keys = [*bucket, "low", "high"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys)
 

@@ -209,23 +209,23 @@ def sift(found: DataFrame) -> DataFrame:
 
 
 def surroundings(keyed: DataFrame, marks: DataFrame) -> DataFrame:
-    """Fetch the bytes around uncovered anchors: ``(anchor, doc, text_key, place, content)``."""
-    wanted = marks.where("NOT covered").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+    """Fetch the bytes around anchors: ``content`` beside ``(anchor, doc, text_key, place, parts)``."""
+    wanted = marks.groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "place", "parts")).alias("wanted"))
     # With all columns, as the texts' last use has them, both uses share one shuffle.
     texts = keyed.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "wanted", "text", "doc_id")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out: list[list] = [[], [], [], [], []]
+        out: list[list] = [[], [], [], [], [], []]
         for doc, key, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:4])):
             raw = text.encode()
             for w in wanted:
                 own = raw[max(0, w["place"] - REACH):w["place"] + LENGTH]
-                for column, value in zip(out, (w["anchor"], doc, key, w["place"], own)):
+                for column, value in zip(out, (w["anchor"], doc, key, w["place"], w["parts"], own)):
                     column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], names=["anchor", "doc", "text_key", "place", "content"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], names=["anchor", "doc", "text_key", "place", "parts", "content"])
 
-    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place int, content binary")
+    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place int, parts int, content binary")
 
 
 def _stretches(contents: list[bytes], *own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -293,8 +293,8 @@ def _alike(anchor: np.ndarray, place: np.ndarray, contents: list[bytes]) -> np.n
     return np.flatnonzero(found)
 
 
-def compare(contexts: DataFrame, marks: DataFrame) -> DataFrame:
-    """``(doc, text_key, start, end)`` of what repeats within the contexts of the same anchor."""
+def compare(keyed: DataFrame, marks: DataFrame) -> DataFrame:
+    """``(doc, text_key, start, end)`` of what repeats around uncovered anchors that are the same."""
 
     def run(batches):
         for table, _ in whole_groups(batches, ["anchor", "low", "high"], BLOCK_CONTEXTS):
@@ -308,7 +308,8 @@ def compare(contexts: DataFrame, marks: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
                                       names=["doc", "text_key", "start", "end"])
 
-    return bucket_blocks(contexts, ["anchor"], "text_key", marks.where("NOT covered")) \
+    anchored = marks.where("NOT covered").drop("covered")
+    return bucket_blocks(anchored, ["anchor"], "text_key", lambda counted: surroundings(keyed, counted), fold=4) \
         .mapInArrow(run, "doc long, text_key long, start int, end int")
 
 
@@ -334,7 +335,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = sift(text_anchors(keyed)).checkpoint()
     covered = marks.where("covered").select("doc", "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"),
                                             (F.col("place") + LENGTH).alias("end"))
-    spans = covered.unionByName(compare(surroundings(keyed, marks), marks)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = covered.unionByName(compare(keyed, marks)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = keyed.join(spans, ["doc", "text_key"], "left").select("doc_id", "spans", "text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
