@@ -27,6 +27,20 @@ def test_suffix_array_and_prefixes():
         assert shared[k] == min(same, 100)
 
 
+def test_each_run_lies_around_one_anchor():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(97, 123, size=n).astype(np.uint8) for n in (70_000, 0, 99, 100, 5_000)]
+    texts.append(np.append(texts[4][:2_000], texts[0][:500]))
+    ends = np.cumsum([len(x) for x in texts])
+    at, anchor, around, start, end = suffix_dedup.anchors(np.concatenate(texts), ends)
+    runs = [k for a, b in zip(start, end) for k in range(a, b - 99)]
+    assert runs == [k for a, b in zip([0, *ends], ends) for k in range(a, b - 99)]
+    assert (start <= at).all() and (at + suffix_dedup.GRAM <= end).all() and (end - start < 2 * 100).all()
+    known = set(zip(anchor[start < ends[4]], around[start < ends[4]]))
+    again = start >= ends[4]
+    assert sum(k not in known for k in zip(anchor[again], around[again])) < 8  # only where the copied passages end
+
+
 def plain(rows):
     """Bytes left, judging every run of 100 bytes on the input; equal rows are one document."""
     seen, out = set(), {}

@@ -15,13 +15,26 @@ from tidemark.session import ensure_checkpoint_dir
 
 LENGTH = 100
 GRAM = 24
-REACH = LENGTH - GRAM  # how far before an anchor a passage that holds it can start
-BLOCK_CONTEXTS = 8192
-LINE = 128
+REACH = LENGTH - GRAM  # how far before an anchor a passage that holds it can start; under 128
+BLOCK_CONTEXTS = 2048
+LINE = 32
 LAST = (1 << 63) - 1
 
+PIECE = 1 << 15  # bytes hashed at once, few enough for a processor's cache
+
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_POWERS, _INVERSE = (np.cumprod(np.append(np.uint64(1), np.full(PIECE - 1, x, dtype=np.uint64)), dtype=np.uint64)
+                     for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Places of keys in their order, of which each fits into ``bits``.
+
+    Sorting numbers that hold both key and place, if they can, is several times faster than ``argsort``.
+    """
+    if keys.max(initial=0) >> 63 - bits:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,29 +44,31 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     the suffixes ``h`` further on. Only groups that are still equal are sorted again.
     """
     n = len(text)
-    first = np.zeros(n, dtype=np.int64)
-    padded = np.append(text.astype(np.int64) + 1, np.zeros(4, dtype=np.int64))
-    for k in range(4):
-        first = first << 9 | padded[k:n + k]
-    order = np.argsort(first, kind="stable")
-    values = first[order]
-    place = np.zeros(2 * n + 4, dtype=np.int64)  # behind the end, smaller than anything
+    bits = n.bit_length()
+    used = np.bincount(text) > 0
+    width = int(used.sum()).bit_length()
+    h = (63 - bits) // width
+    symbols = np.append(np.cumsum(used)[text], np.zeros(h, dtype=np.int64))
+    first = symbols[:n]
+    for k in range(1, h):
+        first = first << width | symbols[k:n + k]
+    order = _order(first, bits)
+    place = np.zeros(n + 1, dtype=np.int64)  # behind the end, smaller than anything
 
     def settle(slots: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Give each group of equal keys the slot of its first suffix; return where groups go on."""
         new = np.append(True, keys[1:] != keys[:-1])
-        start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-        place[suffixes] = slots[start] + 1
+        heads = np.flatnonzero(new)
+        place[suffixes] = np.repeat(slots[heads] + 1, np.diff(np.append(heads, len(keys))))
         return ~(new & np.append(new[1:], True))
 
-    open_ = np.flatnonzero(settle(np.arange(n), order, values))
-    h = 4
+    open_ = np.flatnonzero(settle(np.arange(n), order, first[order]))
     while open_.size:
         suffixes = order[open_]
-        keys = place[suffixes] * (n + 1) + place[suffixes + h]
-        again = np.argsort(keys, kind="stable")
-        order[open_] = suffixes[again]
-        open_ = open_[settle(open_, order[open_], keys[again])]
+        keys = place[suffixes] << bits | place[suffixes + h]
+        again = _order(keys, bits)
+        order[open_] = suffixes = suffixes[again]
+        open_ = open_[settle(open_, suffixes, keys[again])]
         h *= 2
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.arange(n)
@@ -64,23 +79,29 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, width
     """Symbols, up to ``most``, that each suffix shares with the one before it in the order.
 
     Kasai: a suffix shares at least one symbol less than the suffix that starts one symbol earlier.
-    ``text`` is laid out in lines of ``width`` symbols, which are worked off side by side.
+    ``text`` is laid out in lines of ``width`` symbols, which are worked off side by side, up to seven
+    symbols at a time.
     """
-    padded = np.append(text, np.full(most + 1, -1, dtype=np.int16))
-    shared = np.zeros(len(text), dtype=np.int64)
-    known = np.zeros(len(text) // width, dtype=np.int64)
+    n = len(text)
+    sevens = np.append(text.astype(np.uint64) + np.uint64(1), np.zeros(7, dtype=np.uint64))
+    for step in (1, 2, 3):  # makes two symbols, four, and seven, as one of eight is there twice
+        sevens[:-step] |= sevens[step:] << np.uint64(9 * step)
+    before = np.append(n, order)[rank]  # behind the end for the first, which shares nothing
+    shared = np.zeros(n, dtype=np.int64)
+    known = np.zeros(n // width, dtype=np.int64)
     lines = np.arange(len(known)) * width
     for t in range(width):
-        own = lines + t
-        other = np.where(rank[own] > 0, order[rank[own] - 1], -1)
-        known = np.where(other < 0, 0, np.maximum(known - 1, 0))
-        going = np.flatnonzero((other >= 0) & (known < most))
+        known = np.maximum(known - 1, 0)
+        going, a, b = np.arange(len(known)), lines + t + known, before[t::width] + known
         while going.size:
-            going = going[padded[own[going] + known[going]] == padded[other[going] + known[going]]]
-            known[going] += 1
-            going = going[known[going] < most]
-        shared[rank[own]] = known
-    return shared
+            differ = sevens[a] ^ sevens[b]
+            same = np.bitwise_count((differ & -differ) - np.uint64(1)) // 9  # symbols below the lowest bit that differs
+            known[going] += same
+            on = np.flatnonzero((same == 7) & (known[going] < most))
+            going, a, b = going[on], a[on] + 7, b[on] + 7
+        known = np.minimum(known, most)
+        shared[t::width] = known
+    return shared[order]
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -93,37 +114,64 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of texts laid end to end: places, hashes, and hashes of the text around each.
-
-    Every run of ``LENGTH`` bytes has at least one anchor, the run of ``GRAM`` bytes in it with the
-    least hash, so equal passages have equal anchors at equal places wherever they stand.
-    """
+def _piece_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     n = len(data)
-    if n < LENGTH:
-        return (np.empty(0, dtype=np.int64),) * 3
-    powers = np.cumprod(np.append(np.uint64(1), np.full(n, _BASE, dtype=np.uint64)), dtype=np.uint64)
-    inverse = np.cumprod(np.append(np.uint64(1), np.full(n, _INVERSE, dtype=np.uint64)), dtype=np.uint64)
-    sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], dtype=np.uint64))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _POWERS[:n], out=sums[1:])
 
     def hashed(start, end):
-        x = (sums[end] - sums[start]) * inverse[start]
+        x = (sums[end] - sums[start]) * _INVERSE[start]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(29))
 
-    grams = np.arange(n - GRAM + 1)
-    value = hashed(grams, grams + GRAM)
-    least = _sliding(value, REACH + 1, np.minimum)
-    edge = np.full(REACH, np.uint64(0))
-    chosen = _sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)[:len(value)] == value
-    at = np.flatnonzero(chosen)
-    text = np.searchsorted(ends, at, side="right")
-    start, end = np.append(0, ends)[text], ends[text]
-    inside = (at + GRAM <= end) & (end - start >= LENGTH)
-    at, start, end = at[inside], start[inside], end[inside]
-    left, right = np.maximum(at - REACH, start), np.minimum(at + LENGTH, end)
-    around = hashed(left, right) + (at - left).astype(np.uint64) * np.uint64(_BASE)
-    return at, value[at].view(np.int64), around.view(np.int64)
+    value = hashed(slice(0, n - GRAM + 1), slice(GRAM, n + 1))
+    # The lowest bits tell the place, so of equal hashes the first one is taken.
+    least = _sliding(value & ~np.uint64(PIECE - 1) | np.arange(len(value), dtype=np.uint64), REACH + 1, np.minimum)
+    new = np.append(True, least[1:] != least[:-1])
+    new[ends[(ends > 0) & (ends < len(new))]] = True
+    first = np.flatnonzero(new)
+    end = np.minimum(np.append(first[1:], len(new)) - 1 + LENGTH, ends[np.searchsorted(ends, first, side="right")])
+    whole = end - first >= LENGTH
+    first, end = first[whole], end[whole]
+    at = (least[first] & np.uint64(PIECE - 1)).astype(np.int64)
+    return at, value[at].view(np.int64), hashed(first, end).view(np.int64), first, end
+
+
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors of texts laid end to end: places, hashes, hashes of the text around each, its starts and its ends.
+
+    Every run of ``LENGTH`` bytes has one anchor, the run of ``GRAM`` bytes in it with the least hash, so
+    equal passages have equal anchors at equal places wherever they stand. The text around an anchor is
+    what the runs that have it cover; no run stands in it twice. Where a piece of the data ends, it is
+    split in two, each with the same anchor.
+    """
+    step = PIECE - LENGTH + 1
+    found = [[np.empty(0, dtype=np.int64)] * 5]
+    for begin in range(0, len(data) - LENGTH + 1, step):
+        at, value, around, start, end = _piece_anchors(data[begin:begin + PIECE], ends - begin)
+        found.append([at + begin, value, around, start + begin, end + begin])
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts end to end, and where each text starts and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:][:len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, dtype=np.uint8) if raw else np.empty(0, dtype=np.uint8)
+    return data[edges[0]:edges[-1]], edges - edges[0]
+
+
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut bytes into values of the given sizes."""
+    edges = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _around(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text around anchors starts and ends."""
+    at = place >> 14
+    return at - (place >> 7 & 127), at + GRAM + (place & 127)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -140,6 +188,8 @@ def _repeats(around_new: np.ndarray, *own: np.ndarray) -> np.ndarray:
 def text_anchors(keyed: DataFrame) -> DataFrame:
     """``(anchor, around, doc, text_key, place)`` of all texts' anchors.
 
+    ``place`` also tells, in seven bits each, how far the text around the anchor goes on before and behind it.
+
     Where a batch holds the same anchor in the same surroundings more than once, only the first is left
     to compare; the others are known to repeat it and come out with a NULL ``around`` and an ``anchor``
     that deals them out evenly. A passage that stands in a third of all texts is thus reduced before it
@@ -147,14 +197,13 @@ def text_anchors(keyed: DataFrame) -> DataFrame:
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        raw = [t.encode() for t in batch.column(3).to_pylist()]
-        ends = np.cumsum([len(r) for r in raw])
-        at, anchor, around = anchors(np.frombuffer(b"".join(raw), dtype=np.uint8), ends)
+        data, edges = _bytes(batch.column(3))
+        at, anchor, around, start, end = anchors(data, edges[1:])
         if not len(at):
             return None
-        text = np.searchsorted(ends, at, side="right")
+        text = np.searchsorted(edges, at, side="right") - 1
         doc, key = batch.column(1).to_numpy()[text], batch.column(2).to_numpy()[text]
-        place = at - np.append(0, ends)[text]
+        place = at - edges[text] << 14 | at - start << 7 | end - at - GRAM
         order = np.lexsort((place, key, doc, around, anchor))
         anchor, around, doc, key, place = (x[order] for x in (anchor, around, doc, key, place))
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1]))
@@ -162,10 +211,10 @@ def text_anchors(keyed: DataFrame) -> DataFrame:
         anchor = np.where(known, key * 31 + place, anchor)
         keep = np.flatnonzero(new | known)
         return pa.record_batch([pa.array(anchor[keep]), pa.array(around[keep], mask=known[keep]), pa.array(doc[keep]),
-                                pa.array(key[keep]), pa.array(place[keep].astype(np.int32))],
+                                pa.array(key[keep]), pa.array(place[keep])],
                                names=["anchor", "around", "doc", "text_key", "place"])
 
-    return map_texts(keyed, "text", run, "anchor long, around long, doc long, text_key long, place int")
+    return map_texts(keyed, "text", run, "anchor long, around long, doc long, text_key long, place long")
 
 
 def sift(found: DataFrame) -> DataFrame:
@@ -205,7 +254,7 @@ def sift(found: DataFrame) -> DataFrame:
                                   names=["anchor", "doc", "text_key", "place", "covered"])
 
     return found.repartition("anchor").sortWithinPartitions(*names) \
-        .mapInArrow(run, "anchor long, doc long, text_key long, place int, covered boolean")
+        .mapInArrow(run, "anchor long, doc long, text_key long, place long, covered boolean")
 
 
 def surroundings(keyed: DataFrame, marks: DataFrame) -> DataFrame:
@@ -215,17 +264,18 @@ def surroundings(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     texts = keyed.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "wanted", "text", "doc_id")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out: list[list] = [[], [], [], [], [], []]
-        for doc, key, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:4])):
-            raw = text.encode()
-            for w in wanted:
-                own = raw[max(0, w["place"] - REACH):w["place"] + LENGTH]
-                for column, value in zip(out, (w["anchor"], doc, key, w["place"], w["parts"], own)):
-                    column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], names=["anchor", "doc", "text_key", "place", "parts", "content"])
+        data, edges = _bytes(batch.column(3))
+        counts = pc.list_value_length(batch.column(2)).to_numpy()
+        anchor, place, parts = batch.column(2).flatten().flatten()
+        start, end = _around(place.to_numpy())
+        size = end - start
+        begin = start + np.repeat(edges[:-1], counts)
+        content = data[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        doc, key = (np.repeat(batch.column(k).to_numpy(), counts) for k in (0, 1))
+        return pa.record_batch([anchor, pa.array(doc), pa.array(key), place, parts, _binary(content, size)],
+                               names=["anchor", "doc", "text_key", "place", "parts", "content"])
 
-    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place int, parts int, content binary")
+    return map_texts(texts, "text", run, "anchor long, doc long, text_key long, place long, parts int, content binary")
 
 
 def _stretches(contents: list[bytes], *own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -257,17 +307,13 @@ def repeated_passages(contents: list[bytes], doc: np.ndarray, key: np.ndarray, s
     """
     head, begin, text = _stretches(contents, doc, key, start)
     order, rank = suffix_array(text)
-    group = np.cumsum(common_prefixes(text, order, rank, LINE, LENGTH) < LENGTH)
-    ends = np.flatnonzero(text == 0)
-    whole = ends[np.searchsorted(ends, order)] - order >= LENGTH
-    slot, group = order[whole], group[whole]
-    line = np.searchsorted(begin, slot, side="right") - 1
-    at = start[head[line]] + slot - begin[line]
-    by = np.lexsort((at, key[head[line]], doc[head[line]], group))
-    slot, line, group, at = slot[by], line[by], group[by], at[by]
-    again = _repeats(np.append(True, group[1:] != group[:-1]), doc[head[line]], key[head[line]], at)
+    groups = np.flatnonzero(common_prefixes(text, order, rank, LINE, LENGTH) < LENGTH)
+    # Stretches are laid out in the order of their documents, so the earliest suffix is the first in the text.
+    earliest = np.repeat(np.minimum.reduceat(order, groups), np.diff(np.append(groups, len(order))))
     hit = np.zeros(len(text) + 1, dtype=np.int8)
-    hit[slot[again]] = 1
+    hit[order[order != earliest]] = 1
+    ends = np.flatnonzero(text == 0)
+    hit[:-1][np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(text)) < LENGTH] = 0
     change = np.diff(hit, prepend=0)
     first, behind = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     line = np.searchsorted(begin, first, side="right") - 1
@@ -282,7 +328,7 @@ def _alike(anchor: np.ndarray, place: np.ndarray, contents: list[bytes]) -> np.n
     the two contents agree in one of these halves. Anchors that meet by chance do not.
     """
     half = REACH // 2
-    offset = np.minimum(place, REACH).tolist()
+    offset = (place >> 7 & 127).tolist()
     found = np.zeros(len(contents), dtype=bool)
     for side in ([c[o - half:o] if o >= half else b"" for c, o in zip(contents, offset)],
                  [c[o + GRAM:o + GRAM + half] for c, o in zip(contents, offset)]):
@@ -296,17 +342,23 @@ def _alike(anchor: np.ndarray, place: np.ndarray, contents: list[bytes]) -> np.n
 def compare(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     """``(doc, text_key, start, end)`` of what repeats around uncovered anchors that are the same."""
 
+    def shard(table: pa.Table) -> pa.RecordBatch | None:
+        contents = table["content"].to_pylist()
+        lines = _alike(table["anchor"].to_numpy(), table["place"].to_numpy(), contents)
+        if len(lines) < 2:
+            return None
+        doc, key, place = (table[c].to_numpy()[lines] for c in ("doc", "text_key", "place"))
+        doc, key, start, end = repeated_passages([contents[k] for k in lines], doc, key, _around(place)[0])
+        return pa.record_batch([pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                               names=["doc", "text_key", "start", "end"]) if len(doc) else None
+
     def run(batches):
-        for table, _ in whole_groups(batches, ["anchor", "low", "high"], BLOCK_CONTEXTS):
-            contents = table["content"].to_pylist()
-            lines = _alike(table["anchor"].to_numpy(), table["place"].to_numpy(), contents)
-            if len(lines) < 2:
-                continue
-            doc, key, place = (table[c].to_numpy()[lines] for c in ("doc", "text_key", "place"))
-            doc, key, start, end = repeated_passages([contents[k] for k in lines], doc, key, np.maximum(place.astype(np.int64) - REACH, 0))
-            if len(doc):
-                yield pa.record_batch([pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                                      names=["doc", "text_key", "start", "end"])
+        for table, starts in whole_groups(batches, ["anchor", "low", "high"], BLOCK_CONTEXTS):
+            cuts = starts[np.diff(starts // BLOCK_CONTEXTS, prepend=-1) > 0].tolist()
+            for begin, behind in zip(cuts, [*cuts[1:], table.num_rows]):
+                found = shard(table.slice(begin, behind - begin))
+                if found is not None:
+                    yield found
 
     anchored = marks.where("NOT covered").drop("covered")
     return bucket_blocks(anchored, ["anchor"], "text_key", lambda counted: surroundings(keyed, counted), fold=4) \
@@ -333,27 +385,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = _keyed(docs)
     marks = sift(text_anchors(keyed)).checkpoint()
-    covered = marks.where("covered").select("doc", "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"),
-                                            (F.col("place") + LENGTH).alias("end"))
+    at, before, behind = F.shiftright("place", 14), F.shiftright("place", 7).bitwiseAND(127), F.col("place").bitwiseAND(127)
+    covered = marks.where("covered").select("doc", "text_key", (at - before).cast("int").alias("start"),
+                                            (at + GRAM + behind).cast("int").alias("end"))
     spans = covered.unionByName(compare(keyed, marks)).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = keyed.join(spans, ["doc", "text_key"], "left").select("doc_id", "spans", "text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, removed, kept = [], [], []
-        for spans, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            raw = text.encode()
-            merged: list[list[int]] = []
-            for start, end in sorted((s["start"], min(s["end"], len(raw))) for s in spans or []):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], end)
-                else:
-                    merged.append([start, end])
-            edges = [0, *(x for m in merged for x in m), len(raw)]
-            sizes.append(len(raw))
-            removed.append([{"start": a, "end": b} for a, b in merged])
-            kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
+        data, edges = _bytes(batch.column(2))
+        sizes, spans = np.diff(edges), batch.column(1)
+        row = np.repeat(np.arange(len(sizes)), pc.list_value_length(spans).fill_null(0).to_numpy())
+        # Laid end to end with a gap between texts, so that spans of two texts never touch.
+        start, end = (x.to_numpy() + edges[row] + row for x in spans.flatten().flatten())
+        order = np.argsort(start)
+        row, start, end = row[order], start[order], np.maximum.accumulate(end[order])
+        first = np.flatnonzero(np.append(True, start[1:] > end[:-1])[:len(start)])
+        row, start, end = row[first], start[first], end[np.append(first[1:], len(end))[:len(first)] - 1]
+        start, end = start - row, end - row
+        change = np.zeros(len(data) + 1, dtype=np.int8)
+        change[start] += 1
+        change[end] -= 1
+        left = data[np.cumsum(change[:-1], dtype=np.int8) == 0]
+        gone = np.bincount(row, end - start, len(sizes)).astype(np.int64)
+        removed = pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(row, np.arange(len(sizes) + 1)).astype(np.int32)),
+            pa.StructArray.from_arrays([pa.array((x - edges[row]).astype(np.int32)) for x in (start, end)], names=["start", "end"]))
+        return pa.record_batch([batch.column(0), pa.array(sizes), removed, _binary(left, sizes - gone)],
                                names=["doc_id", "n_bytes", "removed", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
